@@ -437,3 +437,107 @@ __all__ = [
 ]
 
 _ = (Window, floor_at)
+
+
+# ------------------------------------------------------------ correlation reports
+
+
+def _rank4_rows(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
+    bands = read_band_scheme(spark, table_dir, "rank4")
+    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, *cols), S.AMOUNT, 20, 1000)
+    return assign_band(df, S.AMOUNT, bands)
+
+
+def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each rank4 band's five variables most correlated with the amount (signed and absolute)."""
+    from tailcast.operators.correlate import target_correlation, top_correlates
+
+    df = _rank4_rows(spark, table_dir, *S.CORRELATION_VARIABLES)
+    corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, ["band", "band_ordinal"], min_rows=11)
+    top = top_correlates(corr, ["band", "band_ordinal"], 5, keep_null=True)
+    return top.select("band", "band_ordinal", "rank", "variable", "correlation", "abs_correlation")
+
+
+def _target_corr_sql(cols: list[str], group: str, min_rows: int) -> str:
+    parts = [
+        f"SELECT {group}, '{c}' AS variable, "
+        f"CASE WHEN count(*) >= {min_rows} AND regr_sxx(target_amount_tableau, {c}) * regr_syy(target_amount_tableau, {c}) > 0 "
+        f"THEN regr_sxy(target_amount_tableau, {c}) / sqrt(regr_sxx(target_amount_tableau, {c}) * regr_syy(target_amount_tableau, {c})) "
+        f"END AS correlation FROM r GROUP BY {group}"
+        for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+BAND_CORRELATION_REPORT_SQL = STORES_CTE + """,
+r AS (SELECT e.label AS band, e.ordinal AS band_ordinal, s.* FROM stores s JOIN edges e
+        ON e.scheme = 'rank4' AND s.target_amount_tableau >= e.lo AND s.target_amount_tableau < e.hi
+      WHERE s.target_amount_tableau > 20 AND s.target_amount_tableau < 1000),
+c AS (""" + _target_corr_sql(S.CORRELATION_VARIABLES, "band, band_ordinal", 11) + """),
+k AS (SELECT *, abs(correlation) AS abs_correlation,
+             row_number() OVER (PARTITION BY band ORDER BY round(abs(correlation), 6) DESC NULLS LAST, variable) AS rank
+      FROM c)
+SELECT band, band_ordinal, rank::INTEGER AS rank, variable, correlation, abs_correlation FROM k WHERE rank <= 5
+"""
+
+
+def cuisine_band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per common cuisine and rank4 band: row count and its three strongest amount drivers."""
+    from tailcast.operators.correlate import driver_summary, target_correlation, top_correlates
+    from tailcast.operators.joins import min_support_filter
+
+    df = _rank4_rows(spark, table_dir, S.CUISINE, *S.CORRELATION_VARIABLES).filter(F.col(S.CUISINE).isNotNull())
+    df = min_support_filter(df, S.CUISINE, 30)
+    keys = [S.CUISINE, "band", "band_ordinal"]
+    corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, keys, min_rows=11)
+    top = top_correlates(corr, keys, 5, keep_null=False)
+    cells = corr.select(*keys, F.col("group_rows").cast("bigint").alias("n_rows")).distinct()
+    summary = driver_summary(top, keys, 3)
+    return summary.join(cells, keys).select(
+        F.col(S.CUISINE).alias("cuisine"), "band", "band_ordinal", "n_rows", "top_drivers"
+    )
+
+
+CUISINE_BAND_CORRELATION_REPORT_SQL = STORES_CTE + """,
+r0 AS (SELECT e.label AS band, e.ordinal AS band_ordinal, s.* FROM stores s JOIN edges e
+         ON e.scheme = 'rank4' AND s.target_amount_tableau >= e.lo AND s.target_amount_tableau < e.hi
+       WHERE s.target_amount_tableau > 20 AND s.target_amount_tableau < 1000 AND s.CUISINE_CAT_origin IS NOT NULL),
+r AS (SELECT * FROM r0 WHERE CUISINE_CAT_origin IN
+        (SELECT CUISINE_CAT_origin FROM r0 GROUP BY CUISINE_CAT_origin HAVING count(*) >= 30)),
+n AS (SELECT CUISINE_CAT_origin, band, band_ordinal, count(*) AS n_rows FROM r GROUP BY ALL),
+c AS (""" + _target_corr_sql(S.CORRELATION_VARIABLES, "CUISINE_CAT_origin, band, band_ordinal", 11) + """),
+k AS (SELECT *, row_number() OVER (PARTITION BY CUISINE_CAT_origin, band
+                                   ORDER BY round(abs(correlation), 6) DESC, variable) AS rank
+      FROM c WHERE correlation IS NOT NULL)
+SELECT k.CUISINE_CAT_origin AS cuisine, k.band, k.band_ordinal, n.n_rows::BIGINT AS n_rows,
+       string_agg(variable, ', ' ORDER BY rank) AS top_drivers
+FROM k JOIN n USING (CUISINE_CAT_origin, band, band_ordinal)
+WHERE rank <= 3 GROUP BY k.CUISINE_CAT_origin, k.band, k.band_ordinal, n.n_rows
+"""
+
+
+def cuisine_rank_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Top ten fine cuisines per rank4 band with rank, share and the band's top-ten coverage."""
+    from tailcast.operators.rank import top_categories_by_band
+
+    df = _rank4_rows(spark, table_dir, S.CUISINE)
+    top = top_categories_by_band(df, S.CUISINE, ["band", "band_ordinal"], 10)
+    return top.select(
+        "band", "band_ordinal", "rank", F.col(S.CUISINE).alias("cuisine"),
+        F.col("n_stores").cast("bigint"), "share_pct", "coverage_pct",
+    )
+
+
+CUISINE_RANK_REPORT_SQL = STORES_CTE + """,
+r AS (SELECT e.label AS band, e.ordinal AS band_ordinal, s.CUISINE_CAT_origin AS cuisine FROM stores s JOIN edges e
+        ON e.scheme = 'rank4' AND s.target_amount_tableau >= e.lo AND s.target_amount_tableau < e.hi
+      WHERE s.target_amount_tableau > 20 AND s.target_amount_tableau < 1000),
+t AS (SELECT band, count(*) AS band_rows FROM r GROUP BY band),
+c AS (SELECT band, band_ordinal, cuisine, count(*) AS n_stores FROM r WHERE cuisine IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY band ORDER BY n_stores DESC, cuisine) AS rank FROM c),
+top AS (SELECT * FROM k WHERE rank <= 10)
+SELECT top.band, band_ordinal, rank::INTEGER AS rank, cuisine, n_stores::BIGINT AS n_stores,
+       100.0 * n_stores / band_rows AS share_pct,
+       100.0 * sum(n_stores) OVER (PARTITION BY top.band) / band_rows AS coverage_pct
+FROM top JOIN t USING (band)
+"""
