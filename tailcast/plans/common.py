@@ -57,6 +57,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the table read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stores(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     """The clean store table (one row per KEY, NaN as NULL), optionally narrowed."""
     df = read_stores(spark, table_dir)
