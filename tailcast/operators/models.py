@@ -131,12 +131,11 @@ def fit_ovr_gbt(
 
     def fit_one(lb: str):
         d = train.withColumn("_y", (F.col(label) == lb).cast("double"))
+        extra = {"validationIndicatorCol": validation, "validationTol": 0.01} if validation else {}
         est = GBTClassifier(featuresCol=features, labelCol="_y", maxIter=max_iter, maxDepth=depth, stepSize=step,
-                            subsamplingRate=subsample, seed=seed, lossType="logistic")
+                            subsamplingRate=subsample, seed=seed, lossType="logistic", **extra)
         if weight:
             est.setWeightCol(weight)
-        if validation:
-            est.setValidationIndicatorCol(validation).setValidationTol(0.01)
         return est.fit(d)
 
     models = parallel([lambda lb=lb: fit_one(lb) for lb in labels])
@@ -324,68 +323,75 @@ class LinearQuantile:
 
 def quantile_regression_oof(
     df: DataFrame, y: str, cols: Sequence[str], fold: str | None, q: float = 0.85, folds: int = 5,
-    iters: int = 40, l1: float = 0.0, ridge: float = 1e-8, eps: float = 1e-6,
+    iters: int = 30, l1: float = 0.0, ridge: float = 1e-8, eps: float = 1e-6,
 ) -> tuple[dict[int, LinearQuantile], LinearQuantile]:
     """Quantile regression by iteratively reweighted least squares (Hunter and Lange, 2000).
 
-    Each iteration computes, in one aggregate over the rows, the weighted
-    normal equations of every fold model (rows of other folds) and of the
-    all-rows model, with weights ``q or 1 - q`` over ``max(|residual|, eps)``.
-    An optional L1 penalty is handled by the same reweighting
-    (``l1 / |beta|`` on the diagonal). Returns per-fold models and a model
+    Each row is paired with the models allowed to see it (every fold model
+    but its own fold's, and the all-rows model), so one grouped aggregate per
+    iteration yields the weighted normal equations of all models; weights are
+    ``q`` or ``1 - q`` over ``max(|residual|, eps)``. An optional L1 penalty is
+    handled by the same reweighting (``l1 / |beta|`` on the diagonal). Only
+    the (p x p) systems reach the driver. Returns per-fold models and a model
     fitted on all rows.
     """
+    from pyspark.sql import types as T
+
     cols = list(cols)
     p = len(cols) + 1
-    models = list(range(folds)) + ["all"] if fold else ["all"]
+    models = list(range(folds)) + [-1] if fold else [-1]
     beta = {m: np.zeros(p) for m in models}
-    # start from the median-free least squares
-    x_terms = [F.lit(1.0)] + [F.col(c) for c in cols]
-    data = df.select(y, *cols, *( [fold] if fold else [])).cache()
-    n_rows = data.count()
+    spark = df.sparkSession
+    base = df.select(F.col(y).cast("double").alias("_y"), F.array(F.lit(1.0), *[F.col(c).cast("double") for c in cols]).alias("_x"),
+                     (F.col(fold).cast("int") if fold else F.lit(-2)).alias("_fold"))
+    pairs = base.withColumn(
+        "_m", F.explode(F.filter(F.array(*[F.lit(m) for m in models]), lambda m: m != F.col("_fold")))
+    ).cache()
+    n_rows = df.count()
+    schema = T.StructType([T.StructField("_m", T.IntegerType()), T.StructField("_b", T.ArrayType(T.DoubleType()))])
     for it in range(iters):
+        coef = spark.createDataFrame([(int(m), [float(v) for v in beta[m]]) for m in models], schema)
+        j = pairs.join(F.broadcast(coef), ["_m"])
+        pred = F.aggregate(F.zip_with("_x", "_b", lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
+        r = F.col("_y") - pred
+        w = F.lit(1.0) if it == 0 else F.when(r >= 0, F.lit(q)).otherwise(F.lit(1 - q)) / F.greatest(F.abs(r), F.lit(eps))
+        j = j.withColumn("_w", w)
+        x = F.col("_x")
         aggs = []
-        for m in models:
-            b = beta[m]
-            pred = F.lit(float(b[0]))
-            for c, bc in zip(cols, b[1:]):
-                pred = pred + F.col(c) * F.lit(float(bc))
-            r = F.col(y) - pred
-            w = F.when(r >= 0, F.lit(q)).otherwise(F.lit(1 - q)) / F.greatest(F.abs(r), F.lit(eps))
-            if it == 0:
-                w = F.lit(1.0)
-            if m != "all":
-                w = F.when(F.col(fold) != F.lit(m), w).otherwise(F.lit(0.0))
-            for i in range(p):
-                for j in range(i, p):
-                    aggs.append(F.sum(w * x_terms[i] * x_terms[j]).alias(f"a_{m}_{i}_{j}"))
-                aggs.append(F.sum(w * x_terms[i] * F.col(y)).alias(f"b_{m}_{i}"))
-        row = data.agg(*aggs).first()
+        for i in range(p):
+            for k in range(i, p):
+                aggs.append(F.sum(F.col("_w") * x[i] * x[k]).alias(f"a_{i}_{k}"))
+            aggs.append(F.sum(F.col("_w") * x[i] * F.col("_y")).alias(f"b_{i}"))
+        rows = {r["_m"]: r for r in j.groupBy("_m").agg(*aggs).collect()}
         moved = 0.0
         for m in models:
+            row = rows.get(m)
+            if row is None:
+                continue
             a = np.zeros((p, p))
             bv = np.zeros(p)
             for i in range(p):
-                for j in range(i, p):
-                    a[i, j] = a[j, i] = row[f"a_{m}_{i}_{j}"] or 0.0
-                bv[i] = row[f"b_{m}_{i}"] or 0.0
+                for k in range(i, p):
+                    a[i, k] = a[k, i] = row[f"a_{i}_{k}"] or 0.0
+                bv[i] = row[f"b_{i}"] or 0.0
             scale = max(1.0, np.trace(a) / p)
             pen = np.eye(p) * ridge * scale
             pen[0, 0] = 0.0
             if l1 > 0 and it > 0:
-                for j in range(1, p):
-                    pen[j, j] += l1 * n_rows / max(abs(beta[m][j]), 1e-6) * (1.0 / max(1.0, n_rows)) * scale
+                for k in range(1, p):
+                    pen[k, k] += l1 * scale / max(abs(beta[m][k]), 1e-6)
             try:
                 nb = np.linalg.solve(a + pen, bv)
             except np.linalg.LinAlgError:
                 nb = np.linalg.lstsq(a + pen, bv, rcond=None)[0]
             moved = max(moved, float(np.max(np.abs(nb - beta[m]))))
             beta[m] = nb
-        if it > 0 and moved < 1e-7:
+        if it > 0 and moved < 1e-6:
             break
-    data.unpersist()
-    per_fold = {m: LinearQuantile(cols, [float(v) for v in beta[m]], q) for m in models if m != "all"}
-    return per_fold, LinearQuantile(cols, [float(v) for v in beta["all"]], q)
+    pairs.unpersist()
+    _ = n_rows
+    per_fold = {m: LinearQuantile(cols, [float(v) for v in beta[m]], q) for m in models if m >= 0}
+    return per_fold, LinearQuantile(cols, [float(v) for v in beta[-1]], q)
 
 
 def apply_by_fold(df: DataFrame, fold: str, models: dict[int, LinearQuantile], out: str) -> DataFrame:
@@ -515,3 +521,59 @@ class Bundle:
 
 
 _ = (RandomForestClassifier,)
+
+
+# ------------------------------------------------------------------ boosted quantile trees
+
+
+@dataclass
+class QuantileBoost:
+    """Gradient boosting of regression trees on the pinball loss (Friedman, 2001).
+
+    Each round fits a tree to the sign of the residual (the negative pinball
+    gradient) and replaces each leaf's value by the q-quantile of the
+    residuals that fall in it, computed as a grouped ``percentile``.
+    """
+
+    base: float
+    trees: list
+    leaf_values: list[dict[int, float]]
+    lr: float
+    features: str
+
+    def score(self, df: DataFrame, out: str) -> DataFrame:
+        x = df.withColumn(out, F.lit(self.base))
+        for t, vals in zip(self.trees, self.leaf_values):
+            m = t.copy()
+            m.setFeaturesCol(self.features).setPredictionCol("_qp").setLeafCol("_leaf")
+            x = m.transform(x)
+            mapping = F.create_map(*[F.lit(v) for kv in vals.items() for v in (float(kv[0]), float(kv[1]))])
+            x = x.withColumn(out, F.col(out) + F.lit(self.lr) * F.coalesce(mapping[F.col("_leaf")], F.lit(0.0)))
+            x = x.drop("_qp", "_leaf")
+        return x
+
+
+def fit_quantile_boost(train: DataFrame, y: str, features: str, q: float = 0.85, rounds: int = 20, lr: float = 0.1,
+                       depth: int = 4, min_rows: int = 10, seed: int = 42) -> QuantileBoost:
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    base = float(train.agg(F.percentile(F.col(y), q)).first()[0])
+    cur = train.select(y, features).withColumn("_f", F.lit(base)).cache()
+    trees, leaves = [], []
+    for r in range(rounds):
+        d = cur.withColumn("_g", F.when(F.col(y) - F.col("_f") > 0, F.lit(q)).otherwise(F.lit(q - 1.0)))
+        tree = DecisionTreeRegressor(featuresCol=features, labelCol="_g", maxDepth=depth, minInstancesPerNode=min_rows,
+                                     seed=seed + r, leafCol="_leaf").fit(d)
+        scored = tree.transform(d).withColumn("_lf", F.col("_leaf"))
+        vals = {int(row["_lf"]): float(row["v"]) for row in
+                scored.groupBy("_lf").agg(F.percentile(F.col(y) - F.col("_f"), q).alias("v")).collect()}
+        mapping = F.create_map(*[F.lit(v) for kv in vals.items() for v in (float(kv[0]), float(kv[1]))])
+        nxt = scored.withColumn("_f", F.col("_f") + F.lit(lr) * F.coalesce(mapping[F.col("_lf")], F.lit(0.0)))
+        nxt = nxt.select(y, features, "_f").cache()
+        nxt.count()
+        cur.unpersist()
+        cur = nxt
+        trees.append(tree)
+        leaves.append(vals)
+    cur.unpersist()
+    return QuantileBoost(base, trees, leaves, lr, features)
