@@ -192,20 +192,16 @@ class KernelSVM:
     features: str = "lin_features"
 
     def _rff(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.linalg import DenseMatrix, DenseVector, VectorUDT
+        from pyspark.ml.functions import array_to_vector
+
         d = self.w.shape[0]
+        wl = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in self.w])
+        bl = F.array(*[F.lit(float(v)) for v in self.b])
         x = vector_to_array(F.col(self.features))
-        cols = []
-        for j in range(d):
-            dot = None
-            for i in range(self.w.shape[1]):
-                t = x[i] * F.lit(float(self.w[j, i]))
-                dot = t if dot is None else dot + t
-            cols.append(F.cos(dot + F.lit(float(self.b[j]))) * F.lit(float(np.sqrt(2.0 / d))))
-        _ = (DenseMatrix, DenseVector, VectorUDT)
-        arr = df.withColumn("_rffa", F.array(*cols))
-        from pyspark.ml.functions import array_to_vector
-        return arr.withColumn("_rff", array_to_vector("_rffa")).drop("_rffa")
+        proj = F.transform(wl, lambda wr: F.aggregate(F.zip_with(wr, x, lambda a, c: a * c), F.lit(0.0), lambda acc, t: acc + t))
+        scale = float(np.sqrt(2.0 / d))
+        rff = F.zip_with(proj, bl, lambda pj, bj: F.cos(pj + bj) * F.lit(scale))
+        return df.withColumn("_rff", array_to_vector(rff))
 
     def transform(self, df: DataFrame, prefix: str = "p_") -> DataFrame:
         from pyspark.ml.functions import array_to_vector
