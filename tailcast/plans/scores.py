@@ -463,3 +463,28 @@ def score_log_compaction(spark: SparkSession, table_dir: str) -> DataFrame:
 SCORE_LOG_COMPACTION_SQL = LOG_CTE + """
 SELECT score_id, KEY, model, run_at, logged_at, pred_amount, pred_class FROM log
 """
+
+
+SCORE_LOG_STREAM_QUALITY_SQL = LOG_CTE + """,
+j AS (SELECT log.run_at, log.model, act.y, log.pred_amount AS pred FROM log JOIN act USING (KEY)
+      WHERE log.pred_amount IS NOT NULL AND act.y IS NOT NULL)
+SELECT run_at, model, count(*)::BIGINT AS n, avg(greatest(0.85 * (y - pred), -0.15 * (y - pred))) AS pinball_085,
+       avg(abs(y - pred)) AS mae, sqrt(avg((y - pred) * (y - pred))) AS rmse,
+       100 * avg(CASE WHEN y > 0 THEN abs(y - pred) / y END) AS mape
+FROM j GROUP BY run_at, model
+"""
+
+GATE_DRIFT_STREAM_SQL = LOG_CTE + """
+SELECT run_at, count(*)::BIGINT AS n, avg(p_low) AS mean_p_low, avg(p_middle) AS mean_p_middle, avg(p_high) AS mean_p_high,
+       count(*) FILTER (WHERE pred_class = 'low') / nullif(count(pred_class), 0) AS share_low,
+       count(*) FILTER (WHERE pred_class = 'middle') / nullif(count(pred_class), 0) AS share_middle,
+       count(*) FILTER (WHERE pred_class = 'high') / nullif(count(pred_class), 0) AS share_high
+FROM log WHERE model = 'gate' GROUP BY run_at
+"""
+
+STORE_EXPORT_STREAM_UPSERT_SQL = STORES_CTE + """
+SELECT KEY, observed_at, target_amount_tableau, average_target_amount_in_length_of_relationship, CITY,
+       CUISINE_CAT_origin, NUM_SEATS
+FROM stores
+QUALIFY row_number() OVER (PARTITION BY KEY ORDER BY observed_at DESC) = 1
+"""
