@@ -39,7 +39,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 CORRUPT = "_corrupt_record"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             timestamp_ntz_format: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read CSV files with a header under a declared schema.
 
     A leading byte-order mark is dropped from the header. A field that does
@@ -47,8 +48,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     frame counts such rows. Empty fields are NULL.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
+    reader = spark.read
+    if timestamp_ntz_format:
+        reader = reader.option("timestampNTZFormat", timestamp_ntz_format)
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("encoding", "UTF-8")
