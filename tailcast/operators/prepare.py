@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,9 +280,11 @@ def stratified_split(df: DataFrame, key: str, label: str, test: float = 0.2, see
     ranked = hash_rank(df, key, [label], seed)
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     w = Window.partitionBy()
-    exact = F.col("_nc") * F.lit(test)
+    # decimal arithmetic: 35 * 0.2 must be exactly 7, not 7.000000000000001
+    share = F.lit(Decimal(str(test)))
+    exact = F.col("_nc") * share
     counts = counts.withColumn("_base", F.floor(exact)).withColumn("_rem", exact - F.col("_base"))
-    counts = counts.withColumn("_need", F.ceil(F.sum("_nc").over(w) * F.lit(test)) - F.sum("_base").over(w))
+    counts = counts.withColumn("_need", F.ceil(F.sum("_nc").over(w) * share) - F.sum("_base").over(w))
     counts = counts.withColumn("_order", F.row_number().over(Window.orderBy(F.desc("_rem"), F.col(label))))
     counts = counts.withColumn(
         "_quota", (F.col("_base") + F.when(F.col("_order") <= F.col("_need"), 1).otherwise(0)).cast("long")
