@@ -250,7 +250,7 @@ def interaction_features(df: DataFrame, pairs: Sequence[tuple[str, str, str]]) -
 # ----------------------------------------------------------------- splitting
 
 
-def hash_rank(df: DataFrame, key: str, by: Sequence[str] = (), seed: int = 42, buckets_bits: int = 10) -> DataFrame:
+def hash_rank(df: DataFrame, key: str, by: Sequence[str] = (), seed: int = 42, buckets_bits: int = 14) -> DataFrame:
     """Exact 0-based rank of each row within ``by`` in order of ``key_hash(key)``.
 
     Ranking a whole class with one window would send the class to one task.

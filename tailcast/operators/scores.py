@@ -253,8 +253,8 @@ def _simplex_grid(m: int, steps: int) -> list[tuple[float, ...]]:
     return pts
 
 
-def convex_blend_search(df: DataFrame, y: str, cols: Sequence[str], alpha: float = 0.85, steps: int = 10,
-                        rounds: int = 8) -> tuple[list[float], float]:
+def convex_blend_search(df: DataFrame, y: str, cols: Sequence[str], alpha: float = 0.85, steps: int = 5,
+                        rounds: int = 12) -> tuple[list[float], float]:
     """Weights >= 0 summing to 1 that minimise the mean pinball loss of the blend.
 
     A coarse simplex grid (plus equal weights) is scored in a few scans, then
