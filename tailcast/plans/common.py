@@ -63,6 +63,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_reports(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> str:
+    """Write each report table as Parquet under a fresh run folder of ``job``; returns the folder."""
+    folder = run_folder(spark, job)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    return folder
+
+
 def stores(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     """The clean store table (one row per KEY, NaN as NULL), optionally narrowed."""
     df = read_stores(spark, table_dir)
