@@ -6,6 +6,8 @@ constants give the same result in DuckDB SQL as reference answers.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tailcast.functions.bands import assign_band
 from tailcast.functions.exprs import hash_fold, safe_label
 from tailcast.operators import prepare as PR
 from tailcast.operators.joins import complete_groups, min_support_filter
-from tailcast.plans.common import STORES_CTE, stores
+from tailcast.plans.common import STORES_CTE, run_folder, stores, write_reports
 from tailcast.sources import schema as S
 from tailcast.sources.tables import read_band_scheme, read_prospects
 
@@ -28,9 +30,16 @@ def _ensemble_rows(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame
 
 
 def outlier_filter_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows before, removed and after each of the ensemble's two outlier rules."""
-    df = stores(spark, table_dir, S.KEY, S.AMOUNT, S.AVG_AMOUNT)
-    return PR.rule_audit(df, PR.ensemble_rules(S.AVG_AMOUNT, S.AMOUNT))
+    """Rows before, removed and after each of the ensemble's two outlier rules.
+
+    The rows both rules keep (the ensemble's training input) are written to
+    the job's run folder.
+    """
+    df = stores(spark, table_dir)
+    rules = PR.ensemble_rules(S.AVG_AMOUNT, S.AMOUNT)
+    PR.apply_rules(df, rules).write.mode("overwrite").parquet(
+        os.path.join(run_folder(spark, "outlier_filter_audit"), "kept_stores"))
+    return PR.rule_audit(df.select(S.KEY, S.AMOUNT, S.AVG_AMOUNT), rules)
 
 
 OUTLIER_FILTER_AUDIT_SQL = STORES_CTE + """,
@@ -49,6 +58,8 @@ def median_imputation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Nine store features with gaps filled by each feature's exact median over all stores."""
     df = stores(spark, table_dir, S.KEY, *S.CORE_FEATURES)
     medians = PR.Medians.fit(df, S.CORE_FEATURES)
+    write_reports(spark, "median_imputation", {"medians": spark.createDataFrame(
+        [(c, None if m is None else float(m)) for c, m in medians.values.items()], "feature string, median double")})
     return medians.transform(df).select(S.KEY, *[F.col(c).cast("double").alias(c) for c in S.CORE_FEATURES])
 
 
@@ -63,6 +74,9 @@ def standardized_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Z-scores of nine store features over all stores; a constant feature gives 0."""
     df = stores(spark, table_dir, S.KEY, *S.CORE_FEATURES)
     scaler = PR.Scaler.fit(df, S.CORE_FEATURES)
+    write_reports(spark, "standardized_features", {"scaler": spark.createDataFrame(
+        [(c, None if a is None else float(a), None if sd is None else float(sd)) for c, (a, sd) in scaler.stats.items()],
+        "feature string, mean double, sd double")})
     return df.select(S.KEY, *[scaler.column(c).alias(f"z_{c}") for c in S.CORE_FEATURES])
 
 
@@ -97,6 +111,8 @@ FROM stores s LEFT JOIN g ON s.CUISINE_CAT_origin = g.CUISINE_CAT_origin
 def category_label_codes(spark: SparkSession, table_dir: str) -> DataFrame:
     """City, coarse and fine cuisine coded 0..K-1 in code point order, NULL as the level 'nan'."""
     df = stores(spark, table_dir, S.KEY, S.CITY, S.CUISINE_GROUP, S.CUISINE)
+    write_reports(spark, "category_label_codes", {
+        f"codes_{c}": PR.label_codes(df, c) for c in (S.CITY, S.CUISINE_GROUP, S.CUISINE)})
     out = PR.label_encode(
         df, [S.CITY, S.CUISINE_GROUP, S.CUISINE], ["city_code", "cuisine_cat_code", "cuisine_origin_code"]
     )
@@ -267,6 +283,8 @@ def quantile_bands(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each store's equal-frequency bin (0..99) of the amount from its 99 exact percentile edges."""
     df = stores(spark, table_dir, S.KEY, S.AMOUNT)
     edges = PR.quantile_edges(df, S.AMOUNT, 100)
+    write_reports(spark, "quantile_bands", {"edges": spark.createDataFrame(
+        [(k + 1, (k + 1) / 100, float(e)) for k, e in enumerate(edges)], "k int, prob double, edge double")})
     return df.select(S.KEY, F.col(S.AMOUNT).alias("amount"), PR.quantile_bin(S.AMOUNT, edges).alias("bin"))
 
 
@@ -397,8 +415,16 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
 
 def store_export_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store rows breaking a basic rule (negative amount, distance sentinel, one-hot mismatch), with the reason."""
-    df = stores(spark, table_dir, S.KEY, S.AMOUNT, "DISTANCE_VALUE", S.CUISINE_GROUP, *S.ONEHOT_COLUMNS)
-    return quarantine_reasons(df)
+    full = stores(spark, table_dir)
+    df = full.select(S.KEY, S.AMOUNT, "DISTANCE_VALUE", S.CUISINE_GROUP, *S.ONEHOT_COLUMNS)
+    reasons = quarantine_reasons(df)
+    bad = reasons.groupBy(S.KEY).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+    write_reports(spark, "store_export_quarantine", {
+        "quarantined": full.join(bad, [S.KEY], "inner"),
+        "clean": full.join(bad, [S.KEY], "left_anti"),
+        "reason_counts": reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")),
+    })
+    return reasons
 
 
 STORE_EXPORT_QUARANTINE_SQL = STORES_CTE + """,

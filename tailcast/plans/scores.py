@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tailcast.functions.exprs import first_argmax
 from tailcast.operators import scores as SC
 from tailcast.operators.prepare import apply_rules, ensemble_rules
-from tailcast.plans.common import STORES_CTE, run_folder, stores
+from tailcast.plans.common import STORES_CTE, run_folder, stores, write_reports, write_table
 from tailcast.sources import schema as S
 from tailcast.sources.tables import read_prospects, read_score_log
 
@@ -223,6 +223,8 @@ def gate_class_medians(spark: SparkSession, table_dir: str) -> dict[str, float]:
 def gate_mixture_prediction(spark: SparkSession, table_dir: str) -> DataFrame:
     """Gate probabilities times each gate class's median amount, per currently scored store."""
     med = gate_class_medians(spark, table_dir)
+    write_reports(spark, "gate_mixture_prediction", {"class_medians": spark.createDataFrame(
+        [(lb, None if med.get(lb) is None else float(med[lb])) for lb in S.GATE_LABELS], "gate_class string, median double")})
     cur = _current(spark, table_dir).filter(F.col("model") == "gate")
     mix = None
     for label, col_ in zip(S.GATE_LABELS, ["p_low", "p_middle", "p_high"]):
@@ -435,8 +437,9 @@ def current_store_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
         "KEY", F.col("run_at").alias("final_run_at"), "pred_amount", "lo_amount", "hi_amount"
     )
     gate = cur.filter(F.col("model") == "gate").select("KEY", F.col("pred_class").alias("gate_class"))
-    out = allst.join(fin, ["KEY"], "left").join(gate, ["KEY"], "left")
-    return out.select("KEY", "is_prospect", S.CITY, S.CUISINE, "final_run_at", "pred_amount", "lo_amount", "hi_amount", "gate_class")
+    out = allst.join(fin, ["KEY"], "left").join(gate, ["KEY"], "left").select(
+        "KEY", "is_prospect", S.CITY, S.CUISINE, "final_run_at", "pred_amount", "lo_amount", "hi_amount", "gate_class")
+    return write_table(out, os.path.join(run_folder(spark, "current_store_predictions"), "stores"))
 
 
 CURRENT_STORE_PREDICTIONS_SQL = LOG_CTE + """,
