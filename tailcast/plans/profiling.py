@@ -7,6 +7,8 @@ as reference answers in the tests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tailcast.functions.bands import assign_band, band_label
 from tailcast.functions.exprs import floor_at
 from tailcast.operators import profile as P
 from tailcast.operators.prepare import range_filter
-from tailcast.plans.common import STORES_CTE, stores
+from tailcast.plans.common import STORES_CTE, run_folder, stores, write_reports
 from tailcast.sources import schema as S
 from tailcast.sources.tables import read_band_scheme
 
@@ -442,19 +444,53 @@ _ = (Window, floor_at)
 # ------------------------------------------------------------ correlation reports
 
 
+def _write_by(spark: SparkSession, job: str, tables: dict[str, DataFrame], by: str) -> None:
+    """Write each table with one sub-folder per value of ``by`` under a fresh run folder."""
+    folder = run_folder(spark, job)
+    for name, df in tables.items():
+        df.write.mode("overwrite").partitionBy(by).parquet(os.path.join(folder, name))
+
+
 def _rank4_rows(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     bands = read_band_scheme(spark, table_dir, "rank4")
     df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, *cols), S.AMOUNT, 20, 1000)
     return assign_band(df, S.AMOUNT, bands)
 
 
+def driver_profile(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: count, min, max, mean, median, sd and quartiles of the amount, plus the drivers' means."""
+    a = F.col(S.AMOUNT)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.min(a).alias("min"), F.max(a).alias("max"),
+        F.avg(a).alias("mean"), F.median(a).alias("median"), F.stddev_samp(a).alias("sd"),
+        F.percentile(a, 0.25).alias("p25"), F.percentile(a, 0.75).alias("p75"),
+        *[F.avg(c).alias(f"mean_{c}") for c in S.BAND_DRIVERS],
+    )
+
+
 def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each rank4 band's five variables most correlated with the amount (signed and absolute)."""
-    from tailcast.operators.correlate import target_correlation, top_correlates
+    """Each rank4 band's five variables most correlated with the amount (signed and absolute).
+
+    The run folder also holds the band profile (empty bands as zero counts,
+    with each band's share), the full correlation matrix per band and the
+    variable-by-band matrix of top absolute correlations.
+    """
+    from tailcast.operators.correlate import correlation_matrix, target_correlation, top_correlate_matrix, top_correlates
 
-    df = _rank4_rows(spark, table_dir, *S.CORRELATION_VARIABLES)
+    df = _rank4_rows(spark, table_dir, *S.CORRELATION_VARIABLES).cache()
     corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, ["band", "band_ordinal"], min_rows=11)
     top = top_correlates(corr, ["band", "band_ordinal"], 5, keep_null=True)
+    scheme = read_band_scheme(spark, table_dir, "rank4")
+    labels = [b.label for b in scheme]
+    bands = spark.createDataFrame([(b.label, b.ordinal) for b in scheme], "band string, band_ordinal int")
+    prof = bands.join(driver_profile(df.filter(F.col("band").isNotNull()), ["band", "band_ordinal"]),
+                      ["band", "band_ordinal"], "left").fillna(0, subset=["n_rows"])
+    prof = prof.withColumn("share_pct", F.try_divide(100.0 * F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy())))
+    write_reports(spark, "band_correlation_report", {
+        "band_profile": prof,
+        "correlation_matrix": correlation_matrix(df, [S.AMOUNT, *S.CORRELATION_VARIABLES], ["band", "band_ordinal"]),
+        "top_correlate_matrix": top_correlate_matrix(top.filter(F.col("abs_correlation").isNotNull()), "band", labels),
+    })
     return top.select("band", "band_ordinal", "rank", "variable", "correlation", "abs_correlation")
 
 
@@ -493,6 +529,12 @@ def cuisine_band_correlation_report(spark: SparkSession, table_dir: str) -> Data
     top = top_correlates(corr, keys, 5, keep_null=False)
     cells = corr.select(*keys, F.col("group_rows").cast("bigint").alias("n_rows")).distinct()
     summary = driver_summary(top, keys, 3)
+    # one report folder per cuisine: the cell profiles and the signed top-five correlates
+    folder_tables = {
+        "cell_profile": driver_profile(df, keys),
+        "top_correlates": top.select(*keys, "rank", "variable", "correlation", "abs_correlation"),
+    }
+    _write_by(spark, "cuisine_band_correlation_report", folder_tables, S.CUISINE)
     return summary.join(cells, keys).select(
         F.col(S.CUISINE).alias("cuisine"), "band", "band_ordinal", "n_rows", "top_drivers"
     )
@@ -520,8 +562,24 @@ def cuisine_rank_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Top ten fine cuisines per rank4 band with rank, share and the band's top-ten coverage."""
     from tailcast.operators.rank import top_categories_by_band
 
-    df = _rank4_rows(spark, table_dir, S.CUISINE)
+    df = _rank4_rows(spark, table_dir, S.CUISINE).cache()
     top = top_categories_by_band(df, S.CUISINE, ["band", "band_ordinal"], 10)
+    labels = [b.label for b in read_band_scheme(spark, table_dir, "rank4")]
+    banded = df.filter(F.col("band").isNotNull())
+    per_band = banded.groupBy("band").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                                          F.countDistinct(S.CUISINE).cast("bigint").alias("cuisines"))
+    overall = banded.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                         F.countDistinct(S.CUISINE).cast("bigint").alias("cuisines")).withColumn("band", F.lit("ALL"))
+    counts = banded.filter(F.col(S.CUISINE).isNotNull()).groupBy(S.CUISINE).pivot("band", labels).count().fillna(0)
+    total = None
+    for lb in labels:
+        total = F.col(f"`{lb}`") if total is None else total + F.col(f"`{lb}`")
+    top20 = counts.withColumn("total", total).orderBy(F.desc("total"), S.CUISINE).limit(20)
+    write_reports(spark, "cuisine_rank_report", {
+        "cardinality": per_band.unionByName(overall),
+        "top20_by_band": top20,
+    })
+    _write_by(spark, "cuisine_rank_report", {"top_by_band": top}, "band")
     return top.select(
         "band", "band_ordinal", "rank", F.col(S.CUISINE).alias("cuisine"),
         F.col("n_stores").cast("bigint"), "share_pct", "coverage_pct",
