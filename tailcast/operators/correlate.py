@@ -101,3 +101,59 @@ def driver_summary(top: DataFrame, by: Sequence[str], n: int = 3) -> DataFrame:
 def top_correlate_matrix(top: DataFrame, band: str, bands: Sequence[str]) -> DataFrame:
     """Variables in any band's top list by band: absolute correlation, or 0."""
     return top.groupBy("variable").pivot(band, list(bands)).agg(F.max("abs_correlation")).fillna(0.0)
+
+
+def wide_correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """:func:`correlation_matrix` for many columns, with the pair sums taken in NumPy per partition.
+
+    With ``d`` columns a SQL aggregate needs ``d(d-1)/2`` correlation
+    aggregates, which makes planning, code generation and the aggregation
+    buffers grow quadratically. Here each partition reduces its rows, per
+    group, to the pairwise-complete sums of every (x, y) pair as a few
+    ``d × d`` matrix products; the sums of all partitions are then added up
+    by a grouped aggregate. Values are shifted by each column's overall mean
+    first, so the sums keep their precision. Same output as
+    :func:`correlation_matrix`.
+    """
+    import numpy as np
+    import pandas as pd
+
+    by = list(by)
+    cols = list(cols)
+    d = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([means[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
+    key_fields = [df.schema[b] for b in by]
+    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
+                           + ["i int", "j int", "n double", "sx double", "sy double", "sxx double", "syy double", "sxy double"])
+    ii, jj = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
+            for key, part in groups:
+                key = key if isinstance(key, tuple) else (key,)
+                x = part[cols].to_numpy(dtype=float, na_value=np.nan) - shift
+                m = (~np.isnan(x)).astype(float)
+                x0 = np.where(m > 0, x, 0.0)
+                sums = np.stack([m.T @ m, x0.T @ m, m.T @ x0, (x0 * x0).T @ m, m.T @ (x0 * x0), x0.T @ x0])
+                acc[key] = acc[key] + sums if key in acc else sums
+        for key, s in acc.items():
+            frame = pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "n": s[0].ravel(), "sx": s[1].ravel(),
+                                  "sy": s[2].ravel(), "sxx": s[3].ravel(), "syy": s[4].ravel(), "sxy": s[5].ravel()})
+            for b, v in zip(by, key):
+                frame.insert(len(frame.columns) - 8, b, None if isinstance(v, float) and np.isnan(v) else v)
+            yield frame[by + ["i", "j", "n", "sx", "sy", "sxx", "syy", "sxy"]]
+
+    parts = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(partial, out_schema)
+    tot = parts.groupBy(*by, "i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+    n = F.col("n")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    names = F.array(*[F.lit(c) for c in cols])
+    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+    corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & (vx > 0), F.lit(1.0))).otherwise(corr)
+    return tot.select(*by, F.element_at(names, F.col("i") + 1).alias("var_a"), F.element_at(names, F.col("j") + 1).alias("var_b"),
+                      n.cast("bigint").alias("n"), corr.alias("correlation"))

@@ -475,7 +475,7 @@ def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     with each band's share), the full correlation matrix per band and the
     variable-by-band matrix of top absolute correlations.
     """
-    from tailcast.operators.correlate import correlation_matrix, target_correlation, top_correlate_matrix, top_correlates
+    from tailcast.operators.correlate import target_correlation, top_correlate_matrix, top_correlates, wide_correlation_matrix
 
     df = _rank4_rows(spark, table_dir, *S.CORRELATION_VARIABLES).cache()
     corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, ["band", "band_ordinal"], min_rows=11)
@@ -488,7 +488,8 @@ def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     prof = prof.withColumn("share_pct", F.try_divide(100.0 * F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy())))
     write_reports(spark, "band_correlation_report", {
         "band_profile": prof,
-        "correlation_matrix": correlation_matrix(df, [S.AMOUNT, *S.CORRELATION_VARIABLES], ["band", "band_ordinal"]),
+        "correlation_matrix": wide_correlation_matrix(
+            df.filter(F.col("band").isNotNull()), [S.AMOUNT, *S.CORRELATION_VARIABLES], ["band", "band_ordinal"]),
         "top_correlate_matrix": top_correlate_matrix(top.filter(F.col("abs_correlation").isNotNull()), "band", labels),
     })
     return top.select("band", "band_ordinal", "rank", "variable", "correlation", "abs_correlation")

@@ -123,3 +123,22 @@ def test_blend_search_is_near_optimal(spark):
     best = min(pin((i / 50, j / 50, 1 - i / 50 - j / 50)) for i in range(51) for j in range(51 - i))
     assert loss <= best * 1.005
     assert loss <= min(pin((1, 0, 0)), pin((0, 1, 0)), pin((0, 0, 1)))
+
+
+def test_wide_correlation_matrix_matches_sql_form(spark):
+    from tailcast.operators.correlate import correlation_matrix, wide_correlation_matrix
+
+    # made-up rows: gaps in different columns, a constant column and a group of one row
+    rows = [("a", 1.0, 2.0, 5.0, None), ("a", 2.0, None, 5.0, 1.0), ("a", 3.0, 7.0, 5.0, 2.0),
+            ("a", 4.0, 8.5, 5.0, 2.5), ("a", None, 1.0, 5.0, 0.0), ("b", 1.0, 1.0, 1.0, 1.0),
+            (None, 2.0, 3.0, 4.0, 5.0), (None, 3.0, 1.0, 0.0, 9.0), (None, 4.0, 4.0, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, c double, z double").repartition(3)
+    cols = ["x", "y", "c", "z"]
+    want = {(r.g, r.var_a, r.var_b): (r.n, r.correlation) for r in correlation_matrix(df, cols, ["g"]).collect()}
+    got = {(r.g, r.var_a, r.var_b): (r.n, r.correlation) for r in wide_correlation_matrix(df, cols, ["g"]).collect()}
+    assert set(got) == set(want)
+    for k, (n, r) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None) == (r is None), k
+        if r is not None:
+            assert abs(got[k][1] - r) < 1e-9
