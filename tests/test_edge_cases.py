@@ -142,3 +142,14 @@ def test_wide_correlation_matrix_matches_sql_form(spark):
         assert (got[k][1] is None) == (r is None), k
         if r is not None:
             assert abs(got[k][1] - r) < 1e-9
+
+
+def test_stratified_split_quota_is_exact_for_multiples_of_five(spark):
+    # 35 * 0.2 is 7.000000000000001 in floating point; the quota must still be exactly 7 per class
+    rows = [(f"k{i:03d}", "a" if i < 35 else "b") for i in range(70)]
+    df = spark.createDataFrame(rows, "KEY string, label string").repartition(5)
+    out = PR.stratified_split(df, "KEY", "label", 0.2, 42)
+    per = {r.label: r.n for r in out.filter("is_test").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per == {"a": 7, "b": 7}
+    again = {r.KEY for r in PR.stratified_split(df.repartition(3), "KEY", "label", 0.2, 42).filter("is_test").collect()}
+    assert again == {r.KEY for r in out.filter("is_test").collect()}
