@@ -63,9 +63,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_reports(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> str:
-    """Write each report table as Parquet under a fresh run folder of ``job``; returns the folder."""
-    folder = run_folder(spark, job)
+def write_reports(spark: SparkSession, job: str, tables: dict[str, DataFrame], folder: str | None = None) -> str:
+    """Write each report table as Parquet under ``folder`` (default: a fresh run folder of ``job``); returns it."""
+    folder = folder or run_folder(spark, job)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(folder, name))
     return folder

@@ -444,9 +444,9 @@ _ = (Window, floor_at)
 # ------------------------------------------------------------ correlation reports
 
 
-def _write_by(spark: SparkSession, job: str, tables: dict[str, DataFrame], by: str) -> None:
-    """Write each table with one sub-folder per value of ``by`` under a fresh run folder."""
-    folder = run_folder(spark, job)
+def _write_by(spark: SparkSession, job: str, tables: dict[str, DataFrame], by: str, folder: str | None = None) -> None:
+    """Write each table with one sub-folder per value of ``by`` under ``folder`` (default: a fresh run folder)."""
+    folder = folder or run_folder(spark, job)
     for name, df in tables.items():
         df.write.mode("overwrite").partitionBy(by).parquet(os.path.join(folder, name))
 
@@ -576,11 +576,11 @@ def cuisine_rank_report(spark: SparkSession, table_dir: str) -> DataFrame:
     for lb in labels:
         total = F.col(f"`{lb}`") if total is None else total + F.col(f"`{lb}`")
     top20 = counts.withColumn("total", total).orderBy(F.desc("total"), S.CUISINE).limit(20)
-    write_reports(spark, "cuisine_rank_report", {
+    folder = write_reports(spark, "cuisine_rank_report", {
         "cardinality": per_band.unionByName(overall),
         "top20_by_band": top20,
     })
-    _write_by(spark, "cuisine_rank_report", {"top_by_band": top}, "band")
+    _write_by(spark, "cuisine_rank_report", {"top_by_band": top}, "band", folder)
     return top.select(
         "band", "band_ordinal", "rank", F.col(S.CUISINE).alias("cuisine"),
         F.col("n_stores").cast("bigint"), "share_pct", "coverage_pct",
