@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailcast.llm.components import components
+from tailcast.llm.components import components, smallest_reached
 from tailcast.llm.vectors import usable
 from tailcast.plans.common import cut_lineage
 
@@ -99,22 +99,6 @@ def linked_pairs(unit, codes, table: int, bucket: int, side, threshold: float):
     return i[new], j[new]
 
 
-def _roots(size: int, i, j):
-    """Smallest row that each of ``size`` rows reaches over the pairs ``i``, ``j``."""
-    import numpy as np
-
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _unit_vectors(df: DataFrame) -> DataFrame:
     """``id`` and the bytes of its vector at length one, for usable vectors that are not zero."""
 
@@ -180,7 +164,7 @@ def _compare(threshold: float):
             if not len(i):
                 return None
             n = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
-            root, some = _roots(len(rows), i, j), n > 0
+            root, some = smallest_reached(len(rows), i, j), n > 0
             return pa.RecordBatch.from_arrays(
                 [pa.array(node[some]), pa.array(n[some].astype(np.int64)), pa.array(node[root][some])], names=["node", "n", "root"]
             )
