@@ -31,6 +31,7 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
     bare = F.trim("line")
     words = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1
     lines = lines.where(bare != "").select("id", "text_hash", "place", F.xxhash64(bare).alias("hash"), words.cast("bigint").alias("words"))
+    lines = lines.repartition("id", "text_hash").distinct()  # repeated rows are one document; dealt out once for all that follows
     document = Window.partitionBy("id", "text_hash")
     lines = lines.withColumn("end", F.sum("words").over(document.orderBy("place")))
     lines = lines.withColumn("start", F.col("end") - F.col("words"))
