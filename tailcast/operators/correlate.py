@@ -150,8 +150,11 @@ def wide_correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str
     tot = parts.groupBy(*by, "i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
     n = F.col("n")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    # below this share of the squares, a spread is the rounding error of a constant
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    vx = F.when(vx > 1e-12 * n * F.col("sxx"), vx).otherwise(0.0)
+    vy = F.when(vy > 1e-12 * n * F.col("syy"), vy).otherwise(0.0)
     names = F.array(*[F.lit(c) for c in cols])
     corr = F.when((n >= 2) & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
     corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & (vx > 0), F.lit(1.0))).otherwise(corr)

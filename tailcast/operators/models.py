@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import warnings
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -58,7 +59,7 @@ def prep_pipeline(numeric: Sequence[str], categories: Sequence[str], onehot: Seq
     sel = (
         ["*"]
         + [f"CAST(`{c}` AS DOUBLE) AS `{c}__num`" for c in numeric]
-        + [f"coalesce(CAST(`{c}` AS STRING), 'nan') AS `{c}__lvl`" for c in cats]
+        + [f"CAST(`{c}` AS STRING) AS `{c}__lvl`" for c in cats]
         + [f"CAST(`{c}` AS DOUBLE) AS `{c}__oh`" for c in onehot]
     )
     stages = [SQLTransformer(statement="SELECT " + ", ".join(sel) + " FROM __THIS__")]
@@ -319,15 +320,17 @@ class LinearQuantile:
 
 def quantile_regression_oof(
     df: DataFrame, y: str, cols: Sequence[str], fold: str | None, q: float = 0.85, folds: int = 5,
-    iters: int = 30, l1: float = 0.0, ridge: float = 1e-8, eps: float = 1e-6,
+    iters: int = 200, l1: float = 0.0, ridge: float = 1e-10, eps: float = 1e-6,
 ) -> tuple[dict[int, LinearQuantile], LinearQuantile]:
     """Quantile regression by iteratively reweighted least squares (Hunter and Lange, 2000).
 
     Each row is paired with the models allowed to see it (every fold model
     but its own fold's, and the all-rows model), so one grouped aggregate per
     iteration yields the weighted normal equations of all models; weights are
-    ``q`` or ``1 - q`` over ``max(|residual|, eps)``. An optional L1 penalty is
-    handled by the same reweighting (``l1 / |beta|`` on the diagonal). Only
+    ``q`` or ``1 - q`` over ``max(|residual|, eps)``. ``l1`` times the absolute
+    coefficients is added to the mean loss by the same reweighting. The equations are solved
+    with every column at the same scale. The search ends when no model's loss
+    falls by a millionth any more; after ``iters`` rounds without that, it warns. Only
     the (p x p) systems reach the driver. Returns per-fold models and a model
     fitted on all rows.
     """
@@ -343,7 +346,8 @@ def quantile_regression_oof(
     pairs = base.withColumn(
         "_m", F.explode(F.filter(F.array(*[F.lit(m) for m in models]), lambda m: m != F.col("_fold")))
     ).cache()
-    n_rows = df.count()
+    best: dict[int, tuple] = {}
+    stale = 0
     schema = T.StructType([T.StructField("_m", T.IntegerType()), T.StructField("_b", T.ArrayType(T.DoubleType()))])
     for it in range(iters):
         coef = spark.createDataFrame([(int(m), [float(v) for v in beta[m]]) for m in models], schema)
@@ -353,39 +357,37 @@ def quantile_regression_oof(
         w = F.lit(1.0) if it == 0 else F.when(r >= 0, F.lit(q)).otherwise(F.lit(1 - q)) / F.greatest(F.abs(r), F.lit(eps))
         j = j.withColumn("_w", w)
         x = F.col("_x")
-        aggs = []
+        aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.when(r >= 0, q * r).otherwise((q - 1) * r)).alias("loss")]
         for i in range(p):
             for k in range(i, p):
                 aggs.append(F.sum(F.col("_w") * x[i] * x[k]).alias(f"a_{i}_{k}"))
             aggs.append(F.sum(F.col("_w") * x[i] * F.col("_y")).alias(f"b_{i}"))
         rows = {r["_m"]: r for r in j.groupBy("_m").agg(*aggs).collect()}
-        moved = 0.0
+        better = False
         for m in models:
             row = rows.get(m)
             if row is None:
                 continue
+            loss = (row["loss"] or 0.0) / row["n"] + l1 * float(np.abs(beta[m][1:]).sum())
+            if loss < best.get(m, (np.inf,))[0]:
+                better = better or m not in best or loss < best[m][0] * (1 - 1e-6)
+                best[m] = (loss, beta[m])
             a = np.zeros((p, p))
-            bv = np.zeros(p)
+            bv = np.array([row[f"b_{i}"] or 0.0 for i in range(p)])
             for i in range(p):
                 for k in range(i, p):
                     a[i, k] = a[k, i] = row[f"a_{i}_{k}"] or 0.0
-                bv[i] = row[f"b_{i}"] or 0.0
-            scale = max(1.0, np.trace(a) / p)
-            pen = np.eye(p) * ridge * scale
-            pen[0, 0] = 0.0
             if l1 > 0 and it > 0:
-                for k in range(1, p):
-                    pen[k, k] += l1 * scale / max(abs(beta[m][k]), 1e-6)
-            try:
-                nb = np.linalg.solve(a + pen, bv)
-            except np.linalg.LinAlgError:
-                nb = np.linalg.lstsq(a + pen, bv, rcond=None)[0]
-            moved = max(moved, float(np.max(np.abs(nb - beta[m]))))
-            beta[m] = nb
-        if it > 0 and moved < 1e-6:
+                a[range(1, p), range(1, p)] += l1 * row["n"] / np.maximum(np.abs(beta[m][1:]), 1e-9)
+            size = np.sqrt(np.maximum(np.diag(a), 1e-300))
+            beta[m] = np.linalg.lstsq(a / size / size[:, None] + ridge * np.eye(p), bv / size, rcond=None)[0] / size
+        stale = 0 if better else stale + 1
+        if it > 1 and stale >= 2:
             break
+    else:
+        warnings.warn(f"quantile regression has not converged after {iters} rounds", stacklevel=2)
+    beta = {m: best[m][1] if m in best else b for m, b in beta.items()}
     pairs.unpersist()
-    _ = n_rows
     per_fold = {m: LinearQuantile(cols, [float(v) for v in beta[m]], q) for m in models if m >= 0}
     return per_fold, LinearQuantile(cols, [float(v) for v in beta[-1]], q)
 

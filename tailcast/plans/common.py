@@ -9,6 +9,7 @@ takes a fresh sub-folder, so a job only ever replaces what it wrote itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -46,6 +47,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps its progress over ``source``; the same on every run, so a restart goes on."""
+    return os.path.join(output_root(spark), job, "state-" + hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint directory and drop its lineage.
 

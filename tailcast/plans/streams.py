@@ -1,18 +1,17 @@
 """Streaming jobs bound to the store tables.
 
 The score log and the store export are read as file streams from the table
-folder (files named like the table), with progress checkpointed in a fresh
-run folder; each job returns its final result table.
+folder, where a table is one file or a folder of part files. Progress is kept
+in one folder per job and source, so a restarted job takes new files only;
+each job returns its final result table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailcast.plans.common import run_folder, stores
+from tailcast.plans.common import state_folder, stores
 from tailcast.sources import schema as S
 from tailcast.sources.tables import REQUIRED_STORE_COLUMNS, table_path
 from tailcast.streaming import jobs as J
@@ -22,10 +21,17 @@ def _schema(spark: SparkSession, table_dir: str, name: str):
     return spark.read.parquet(table_path(table_dir, name)).schema
 
 
+def _files(spark: SparkSession, table_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(table_dir, name), "*.parquet") if status.isDirectory() else (table_dir, f"{name}.parquet")
+
+
 def score_log_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Upsert the score log, batch by batch, into the latest prediction per store and model."""
-    out = J.score_log_upsert(spark, table_dir, "score_log.parquet", _schema(spark, table_dir, "score_log"),
-                             run_folder(spark, "score_log_current"))
+    out = J.score_log_upsert(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
+                             state_folder(spark, "score_log_current", table_dir))
     return out.select("KEY", "model", "score_id", "run_at", "logged_at", "pred_amount", "p_low", "p_middle",
                       "p_high", "pred_class", "lo_amount", "hi_amount")
 
@@ -33,14 +39,14 @@ def score_log_current(spark: SparkSession, table_dir: str) -> DataFrame:
 def score_log_stream_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streaming error metrics per scoring run and model against actual average amounts."""
     actuals = stores(spark, table_dir, S.KEY, S.AVG_AMOUNT).select(S.KEY, F.col(S.AVG_AMOUNT).alias("y"))
-    return J.score_quality_stream(spark, table_dir, "score_log.parquet", _schema(spark, table_dir, "score_log"),
-                                  actuals, run_folder(spark, "score_log_stream_quality"))
+    return J.score_quality_stream(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
+                                  actuals, state_folder(spark, "score_log_stream_quality", table_dir))
 
 
 def gate_drift_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streaming per-run means of gate probabilities and predicted class shares."""
-    return J.gate_drift_stream(spark, table_dir, "score_log.parquet", _schema(spark, table_dir, "score_log"),
-                               run_folder(spark, "gate_drift_stream"))
+    return J.gate_drift_stream(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
+                               state_folder(spark, "gate_drift_stream", table_dir))
 
 
 UPSERT_VALUES = [S.AMOUNT, S.AVG_AMOUNT, S.CITY, S.CUISINE, "NUM_SEATS"]
@@ -48,9 +54,7 @@ UPSERT_VALUES = [S.AMOUNT, S.AVG_AMOUNT, S.CITY, S.CUISINE, "NUM_SEATS"]
 
 def store_export_stream_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store export files upserted by KEY as they arrive; later observed_at wins."""
-    out = J.store_export_upsert(spark, table_dir, "restaurants.parquet", _schema(spark, table_dir, "restaurants"),
-                                REQUIRED_STORE_COLUMNS, UPSERT_VALUES, run_folder(spark, "store_export_stream_upsert"))
+    out = J.store_export_upsert(spark, *_files(spark, table_dir, "restaurants"), _schema(spark, table_dir, "restaurants"),
+                                REQUIRED_STORE_COLUMNS, UPSERT_VALUES, state_folder(spark, "store_export_stream_upsert", table_dir))
     return out.select(S.KEY, S.OBSERVED_AT, *UPSERT_VALUES)
 
-
-_ = os

@@ -31,9 +31,9 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
     df.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header row (UTF-8, no byte-order mark)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, **options: object) -> None:
+    """Write a CSV folder with a header row (UTF-8, no byte-order mark), quoted as :func:`read_csv` reads it."""
+    df.write.mode("overwrite").options(header=True, escape='"', **options).csv(path)
 
 
 CORRUPT = "_corrupt_record"

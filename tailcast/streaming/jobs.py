@@ -4,8 +4,9 @@ Sources are folders of Parquet files read with a declared schema; each
 trigger takes new files only, and progress lives in the query's checkpoint,
 so a restarted query resumes where it stopped without counting a file twice.
 
-* Aggregating monitors keep their running sums in Spark's state store and
-  write the complete result table after every micro-batch.
+* Monitors store the rows delivered so far (:func:`stored_deliveries`) and
+  aggregate them once a run has taken in all new files, so late rows and
+  files in any order count.
 * Upserts (:func:`merge_latest`) merge each micro-batch into a versioned
   table with a "latest row wins" rule; the rule is a maximum over an ordering
   key, so replaying a batch or changing batch boundaries yields the same table.
@@ -26,15 +27,18 @@ from tailcast.sources.tables import SchemaError, nan_to_null, require_columns
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` matching ``glob``, NaN read as NULL."""
+                files_per_trigger: int = 1, keep_file: bool = False) -> DataFrame:
+    """A stream of the Parquet files in ``folder`` matching ``glob``, NaN read as NULL.
+
+    ``keep_file`` adds each row's file as ``_file``.
+    """
     raw = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(folder)
     )
-    return nan_to_null(raw)
+    return nan_to_null(raw.withColumn("_file", F.col("_metadata.file_path")) if keep_file else raw)
 
 
 def run_to_end(writer, checkpoint: str) -> None:
@@ -45,25 +49,19 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def complete_to_table(agg: DataFrame, table: str, checkpoint: str) -> None:
-    """Write a streaming aggregate's complete result to ``table`` after every micro-batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    run_to_end(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+def stored_deliveries(stream: DataFrame, out_dir: str, id_col: str = "score_id") -> DataFrame:
+    """Append every micro-batch of ``stream`` to a stored table and return that table, each ``id_col`` once.
 
+    A batch has a folder of its own, which a replay writes again, so nothing is
+    counted twice. No row is ever too late: repeats are found among all rows stored so far.
+    """
+    table = os.path.join(out_dir, "deliveries")
 
-def dedupe_deliveries(stream: DataFrame, id_col: str = "score_id", time_col: str = "logged_at",
-                      delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of one log row (same id, adjacent in delivery time).
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
 
-    The watermark on delivery time bounds the de-duplication state; a
-    zone-free timestamp is read in the session time zone for that purpose
-    only, and the logged values are left as they are.
-    """
-    s = stream.withColumn("_event_time", F.col(time_col).cast("timestamp"))
-    return s.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark([id_col]).drop("_event_time")
+    run_to_end(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"))
+    return stream.sparkSession.read.schema(stream.schema).parquet(table).dropDuplicates([id_col])
 
 
 # ------------------------------------------------------------ score log monitors
@@ -72,10 +70,10 @@ def dedupe_deliveries(stream: DataFrame, id_col: str = "score_id", time_col: str
 def score_quality_stream(spark: SparkSession, log_folder: str, log_glob: str, log_schema: T.StructType,
                          actuals: DataFrame, out_dir: str, alpha: float = 0.85) -> DataFrame:
     """Per (run_at, model): n, pinball, MAE, RMSE and MAPE of logged predictions against actual y."""
-    s = dedupe_deliveries(file_stream(spark, log_folder, log_schema, log_glob))
+    s = stored_deliveries(file_stream(spark, log_folder, log_schema, log_glob), out_dir)
     j = s.join(actuals, ["KEY"], "inner").filter(F.col("pred_amount").isNotNull() & F.col("y").isNotNull())
     e = F.col("y") - F.col("pred_amount")
-    agg = j.groupBy("run_at", "model").agg(
+    res = j.groupBy("run_at", "model").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(pinball(e, alpha)).alias("_pin"),
         F.sum(F.abs(e)).alias("_ae"),
@@ -83,9 +81,6 @@ def score_quality_stream(spark: SparkSession, log_folder: str, log_glob: str, lo
         F.sum(F.when(F.col("y") > 0, F.abs(e) / F.col("y"))).alias("_ape"),
         F.count(F.when(F.col("y") > 0, F.lit(1))).alias("_npos"),
     )
-    table = os.path.join(out_dir, "table")
-    complete_to_table(agg, table, os.path.join(out_dir, "checkpoint"))
-    res = spark.read.parquet(table)
     return res.select(
         "run_at", "model", F.col("n").cast("bigint"),
         (F.col("_pin") / F.col("n")).alias("pinball_085"),
@@ -97,16 +92,14 @@ def score_quality_stream(spark: SparkSession, log_folder: str, log_glob: str, lo
 
 def gate_drift_stream(spark: SparkSession, log_folder: str, log_glob: str, log_schema: T.StructType, out_dir: str) -> DataFrame:
     """Per scoring run: gate rows, mean probabilities and predicted class shares."""
-    s = dedupe_deliveries(file_stream(spark, log_folder, log_schema, log_glob)).filter(F.col("model") == "gate")
+    stream = file_stream(spark, log_folder, log_schema, log_glob).filter(F.col("model") == "gate")
+    s = stored_deliveries(stream, out_dir)
     aggs = [F.count(F.lit(1)).alias("n"), F.count("pred_class").alias("_nc")]
     for p in ["p_low", "p_middle", "p_high"]:
         aggs += [F.sum(p).alias(f"_s_{p}"), F.count(p).alias(f"_c_{p}")]
     for c in ["low", "middle", "high"]:
         aggs.append(F.count(F.when(F.col("pred_class") == c, F.lit(1))).alias(f"_k_{c}"))
-    agg = s.groupBy("run_at").agg(*aggs)
-    table = os.path.join(out_dir, "table")
-    complete_to_table(agg, table, os.path.join(out_dir, "checkpoint"))
-    res = spark.read.parquet(table)
+    res = s.groupBy("run_at").agg(*aggs)
     return res.select(
         "run_at", F.col("n").cast("bigint"),
         *[(F.col(f"_s_{p}") / F.col(f"_c_{p}")).alias(f"mean_{p}") for p in ["p_low", "p_middle", "p_high"]],
@@ -158,11 +151,19 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table_root, f"v={versions[-1]}"))
 
 
-def upsert_stream(stream: DataFrame, out_dir: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Upsert every micro-batch of ``stream`` into a table keyed by ``keys``; returns the final table."""
+def upsert_stream(stream: DataFrame, out_dir: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                  required: Sequence[str] = ()) -> DataFrame:
+    """Upsert every micro-batch of ``stream`` into a table keyed by ``keys``; returns the final table.
+
+    With ``required`` columns, each file named in ``_file`` is checked by its
+    own schema first; one that lacks any fails the batch with SchemaError.
+    """
     table_root = os.path.join(out_dir, "table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if required:
+            for row in batch.select("_file").distinct().collect():  # as many as files in a trigger
+                require_columns(batch.sparkSession.read.parquet(row._file), required, row._file)
         merge_latest(batch, table_root, batch_id, keys, order, values)
 
     run_to_end(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"))
@@ -179,10 +180,5 @@ def score_log_upsert(spark: SparkSession, log_folder: str, log_glob: str, log_sc
 def store_export_upsert(spark: SparkSession, folder: str, glob: str, schema: T.StructType, required: Sequence[str],
                         values: Sequence[str], out_dir: str) -> DataFrame:
     """Store rows upserted by KEY; a row replaces the stored one only if its observed_at is later."""
-    names = [f.name for f in schema.fields]
-    missing = [c for c in required if c not in names]
-    if missing:
-        raise SchemaError(f"store export lacks required columns: {', '.join(missing)}")
-    s = file_stream(spark, folder, schema, glob)
-    require_columns(s, required, "store export")
-    return upsert_stream(s, out_dir, ["KEY"], ["observed_at"], values)
+    s = file_stream(spark, folder, schema, glob, keep_file=True)
+    return upsert_stream(s, out_dir, ["KEY"], ["observed_at"], values, required)
