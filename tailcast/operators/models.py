@@ -18,17 +18,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
-    LinearSVC,
     LogisticRegression,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,6 +151,25 @@ def forest_probs(model: RandomForestClassificationModel, df: DataFrame, labels:
     return out.drop("_pv", "probability", "rawPrediction", "prediction")
 
 
+def first_trees(model, n: int):
+    """The forest or boosted model that the first ``n`` trees of ``model`` make up."""
+    java, sc = model._java_obj, SparkContext._active_spark_context
+    kind = sc._jvm.org.apache.spark.ml
+    boosted = isinstance(model, GBTClassificationModel)
+    tree = kind.regression.DecisionTreeRegressionModel if boosted else kind.classification.DecisionTreeClassificationModel
+    trees, every = sc._gateway.new_array(tree, n), java.trees()
+    for i in range(n):
+        trees[i] = every[i]
+    if not boosted:
+        return RandomForestClassificationModel(
+            kind.classification.RandomForestClassificationModel(java.uid(), trees, java.numFeatures(), java.numClasses()))
+    weights = sc._gateway.new_array(sc._jvm.double, n)
+    for i, weight in enumerate(model.treeWeights[:n]):
+        weights[i] = weight
+    return GBTClassificationModel(
+        kind.classification.GBTClassificationModel(java.uid(), trees, weights, java.numFeatures(), 2))
+
+
 def label_index(label: str, labels: Sequence[str]) -> Column:
     expr = None
     for i, lb in enumerate(labels):
@@ -176,80 +195,131 @@ def with_class_weights(df: DataFrame, label: str, out: str = "w") -> DataFrame:
 # ------------------------------------------------------------------ RBF-kernel SVM
 
 
+def fourier_features(x, w, b):
+    """Random Fourier features of the rows of ``x``, with a last column of ones."""
+    x = np.array(list(x), dtype=float).reshape(-1, w.shape[1])
+    return np.hstack([np.sqrt(2.0 / len(w)) * np.cos(x @ w.T + b), np.ones((len(x), 1))])
+
+
 @dataclass
 class KernelSVM:
     """RBF-kernel SVM approximated with random Fourier features (Rahimi and Recht, 2007).
 
-    Features are mapped to ``sqrt(2/D) cos(W x + b)``, one linear SVM per
-    class scores its class, and a multinomial logistic regression on the
-    margins turns them into probabilities (Platt-style calibration).
+    One linear SVM per class scores its class; a multinomial logistic
+    regression on the margins (``calib``) turns them into probabilities. Without
+    it, the margins' softmax stands in, which keeps their order.
     """
 
     labels: list[str]
     w: np.ndarray
     b: np.ndarray
-    svms: list
-    calib: object
+    coef: np.ndarray  # (Fourier features and intercept) x classes
+    calib: object = None
     features: str = "lin_features"
 
-    def _rff(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import array_to_vector
+    def margins(self, df: DataFrame) -> DataFrame:
+        """Adds ``_mg``, the margins of all classes in order."""
+        w, b, coef = self.w, self.b, self.coef
 
-        d = self.w.shape[0]
-        wl = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in self.w])
-        bl = F.array(*[F.lit(float(v)) for v in self.b])
-        x = vector_to_array(F.col(self.features))
-        proj = F.transform(wl, lambda wr: F.aggregate(F.zip_with(wr, x, lambda a, c: a * c), F.lit(0.0), lambda acc, t: acc + t))
-        scale = float(np.sqrt(2.0 / d))
-        rff = F.zip_with(proj, bl, lambda pj, bj: F.cos(pj + bj) * F.lit(scale))
-        return df.withColumn("_rff", array_to_vector(rff))
+        @F.pandas_udf("array<double>")
+        def score(x: pd.Series) -> pd.Series:
+            return pd.Series(list(fourier_features(x, w, b) @ coef))
+
+        return df.withColumn("_mg", score(vector_to_array(F.col(self.features))))
 
     def transform(self, df: DataFrame, prefix: str = "p_") -> DataFrame:
-        from pyspark.ml.functions import array_to_vector
-        out = self._rff(df)
-        margins = []
-        for lb, m in zip(self.labels, self.svms):
-            mm = m.copy()
-            mm.setFeaturesCol("_rff").setPredictionCol(f"_sp_{lb}").setRawPredictionCol(f"_sr_{lb}")
-            out = mm.transform(out).withColumn(f"_mg_{lb}", vector_to_array(F.col(f"_sr_{lb}"))[1]).drop(f"_sp_{lb}", f"_sr_{lb}")
-            margins.append(f"_mg_{lb}")
-        out = out.withColumn("_mgv", array_to_vector(F.array(*[F.col(c) for c in margins])))
-        cal = self.calib.copy()
-        cal.setFeaturesCol("_mgv").setPredictionCol("_cp").setProbabilityCol("_cprob").setRawPredictionCol("_crp")
-        out = cal.transform(out).withColumn("_pv", vector_to_array("_cprob"))
+        out = self.margins(df)
+        if self.calib is None:
+            e = F.transform("_mg", lambda m: F.exp(m - F.array_max("_mg")))
+            out = out.withColumn("_pv", e).withColumn("_sum", F.aggregate("_pv", F.lit(0.0), lambda t, v: t + v))
+        else:
+            cal = self.calib.copy()
+            cal.setFeaturesCol("_mgv").setPredictionCol("_cp").setProbabilityCol("_cprob").setRawPredictionCol("_crp")
+            out = cal.transform(out.withColumn("_mgv", array_to_vector("_mg")))
+            out = out.withColumn("_pv", vector_to_array("_cprob")).withColumn("_sum", F.lit(1.0))
         for i, lb in enumerate(self.labels):
-            out = out.withColumn(f"{prefix}{lb}", F.col("_pv")[i])
-        return out.drop("_rff", "_mgv", "_cp", "_cprob", "_crp", "_pv", *margins)
+            out = out.withColumn(f"{prefix}{lb}", F.col("_pv")[i] / F.col("_sum"))
+        return out.drop("_mg", "_mgv", "_cp", "_cprob", "_crp", "_pv", "_sum")
 
 
-def fit_kernel_svm(train: DataFrame, label: str, labels: Sequence[str], dim: int, c: float = 1.0, gamma: float = 0.1,
-                   n_features: int = 64, seed: int = 42, features: str = "lin_features") -> KernelSVM:
+def fit_kernel_svms(train: DataFrame, label: str, labels: Sequence[str], dim: int, cs: Sequence[float], gamma: float,
+                    fold: str | None = None, folds: int = 0, n_features: int = 128, seed: int = 42,
+                    features: str = "lin_features", rounds: int = 40) -> dict[tuple[float, int], KernelSVM]:
+    """Fit the SVMs of every penalty in ``cs`` and every left-out fold together.
+
+    The squared hinge loss is minimised by Newton steps (Keerthi and DeCoste,
+    2005): a step needs only the sums of products over the rows inside the
+    margin, so each round is one pass over the table for all models, and a
+    system of the size of the features per model reaches the driver. The search
+    ends when no model improves; after ``rounds`` passes without that, it warns.
+    Keys are (penalty, fold left out), with -1 if there are no folds.
+    """
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_features, dim))
     b = rng.uniform(0.0, 2 * np.pi, size=n_features)
-    proto = KernelSVM(list(labels), w, b, [], None, features)
-    mapped = proto._rff(train).cache()
-    reg = 1.0 / (c * max(1, mapped.count()))
+    left_out, size = (list(range(folds)) if fold else [-1]), n_features + 1
+    models = [(float(c), f, k) for c in cs for f in left_out for k in range(len(labels))]
+    rows = train.select(vector_to_array(F.col(features)).alias("x"), label_index(label, labels).cast("int").alias("y"),
+                        (F.col(fold) if fold else F.lit(-2)).cast("int").alias("f"))
+    coef = np.zeros((len(models), size))
+
+    def pass_over(now):
+        def sums(batches):
+            total = np.zeros((len(models), size * size + size + 1))
+            for part in batches:
+                z, y, f = fourier_features(part["x"], w, b), part["y"].to_numpy(), part["f"].to_numpy()
+                for i, (_, out, k) in enumerate(models):
+                    side = np.where(y == k, 1.0, -1.0)
+                    gap = 1 - side * (z @ now[i])
+                    inside = (gap > 0) & (f != out)
+                    zi = z[inside]
+                    total[i] += np.concatenate([(zi.T @ zi).ravel(), zi.T @ side[inside], [(gap[inside] ** 2).sum()]])
+            yield pd.DataFrame({"model": range(len(models)), "sums": list(total)})
+
+        def merge(part: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"model": part["model"].iloc[:1], "sums": [np.sum(list(part["sums"]), axis=0)]})
+
+        schema = "model int, sums array<double>"
+        return rows.mapInPandas(sums, schema).groupBy("model").applyInPandas(merge, schema).collect()
+
+    best = [(np.inf, row) for row in coef]
+    penalty = np.diag([1.0] * n_features + [1e-6])
+    stale = 0
+    for _ in range(rounds):
+        better, following = False, coef.copy()
+        for r in pass_over(coef):
+            i, v = r["model"], np.array(r["sums"])
+            c, now = models[i][0], coef[i]
+            loss = 0.5 * now @ penalty @ now + c * v[-1]
+            if loss < best[i][0]:
+                better = better or loss < best[i][0] * (1 - 1e-4)
+                best[i] = (loss, now)
+                gram = v[: size * size].reshape(size, size)
+                following[i] = np.linalg.solve(penalty + 2 * c * gram, 2 * c * v[size * size : -1])
+            else:  # the step went too far
+                following[i] = (now + best[i][1]) / 2
+        coef, stale = following, 0 if better else stale + 1
+        if stale >= 2:
+            break
+    else:
+        warnings.warn(f"SVM has not converged after {rounds} rounds", stacklevel=2)
+    found = {}
+    for c in cs:
+        for f in left_out:
+            of_classes = [best[models.index((float(c), f, k))][1] for k in range(len(labels))]
+            found[c, f] = KernelSVM(list(labels), w, b, np.stack(of_classes, axis=1), None, features)
+    return found
 
-    def fit_one(lb: str):
-        d = mapped.withColumn("_y", (F.col(label) == lb).cast("double"))
-        return LinearSVC(featuresCol="_rff", labelCol="_y", regParam=reg, maxIter=50).fit(d)
-
-    svms = parallel([lambda lb=lb: fit_one(lb) for lb in labels])
-    proto.svms = svms
-    from pyspark.ml.functions import array_to_vector
-    scored = mapped
-    margins = []
-    for lb, m in zip(labels, svms):
-        mm = m.copy()
-        mm.setFeaturesCol("_rff").setPredictionCol(f"_sp_{lb}").setRawPredictionCol(f"_sr_{lb}")
-        scored = mm.transform(scored).withColumn(f"_mg_{lb}", vector_to_array(F.col(f"_sr_{lb}"))[1])
-        margins.append(f"_mg_{lb}")
-    scored = scored.withColumn("_mgv", array_to_vector(F.array(*[F.col(c) for c in margins])))
-    scored = scored.withColumn("_yi", label_index(label, labels))
-    proto.calib = LogisticRegression(featuresCol="_mgv", labelCol="_yi", family="multinomial", maxIter=50).fit(scored)
-    mapped.unpersist()
-    return proto
+
+def fit_kernel_svm(train: DataFrame, label: str, labels: Sequence[str], dim: int, c: float = 1.0, gamma: float = 0.1,
+                   seed: int = 42, features: str = "lin_features") -> KernelSVM:
+    """One SVM per class on all rows, with calibrated probabilities."""
+    svm = fit_kernel_svms(train, label, labels, dim, [c], gamma, seed=seed, features=features)[c, -1]
+    scored = svm.margins(train).select(array_to_vector("_mg").alias("_mgv"), label_index(label, labels).alias("_yi"))
+    svm.calib = LogisticRegression(featuresCol="_mgv", labelCol="_yi", family="multinomial", maxIter=50,
+                                   regParam=1e-3).fit(scored.cache())
+    scored.unpersist()
+    return svm
 
 
 # ------------------------------------------------------------------ regressors
@@ -518,9 +588,6 @@ class Bundle:
         )
 
 
-_ = (RandomForestClassifier,)
-
-
 # ------------------------------------------------------------------ boosted quantile trees
 
 

@@ -1,0 +1,45 @@
+"""Kernel SVMs and grid searches on small made-up rows."""
+
+import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from tailcast.operators import models as M
+from tailcast.plans import classification as C
+
+
+@pytest.fixture(scope="module")
+def rings(spark):
+    """Made-up points: class ``in`` lies inside the ring of class ``out``, so no straight line parts them."""
+    rng = np.random.default_rng(1)
+    angle, inner = rng.uniform(0, 2 * np.pi, 400), np.arange(400) % 2 == 0
+    radius = np.where(inner, 0.5, 2.0) + rng.normal(0, 0.1, 400)
+    rows = [(f"R{i}", "in" if n else "out", [float(r * np.cos(a)), float(r * np.sin(a))])
+            for i, (a, r, n) in enumerate(zip(angle, radius, inner))]
+    df = spark.createDataFrame(rows, "KEY string, label string, x array<double>")
+    return df.select("KEY", "label", array_to_vector("x").alias("lin_features"), array_to_vector("x").alias("tree_features")).cache()
+
+
+def test_kernel_svm_parts_rings_with_calibrated_probabilities(rings):
+    svm = M.fit_kernel_svm(rings, "label", ["in", "out"], 2, c=1.0, gamma=0.5)
+    rows = M.decide(svm.transform(rings), ["in", "out"]).collect()
+    assert np.mean([r.label == r.pred_class for r in rows]) > 0.99
+    assert all(abs(r.p_in + r.p_out - 1) < 1e-9 for r in rows)
+
+
+def test_first_trees_equal_a_shorter_fit(rings):
+    long = C.fit_classifier("boosted", {"iter": 6, "depth": 2}, rings, ["in", "out"], 2)
+    short = C.fit_classifier("boosted", {"iter": 3, "depth": 2}, rings, ["in", "out"], 2)
+    a = long.first_trees(3).transform(rings).select("KEY", F.col("p_in").alias("a"))
+    rows = a.join(short.transform(rings).select("KEY", F.col("p_in").alias("b")), "KEY").collect()
+    assert len(rows) == 400 and all(abs(r.a - r.b) < 1e-9 for r in rows)
+
+
+@pytest.mark.parametrize("kind,grid", [
+    ("svm", C._grid(C=[0.1, 1.0], gamma=[0.0001, 0.5])),
+    ("forest", C._grid(trees=[3, 9], depth=[1, 4], min_leaf=[1])),
+])
+def test_grid_search_finds_the_setting_that_can_part_rings(rings, kind, grid):
+    params, score = C.grid_search(kind, grid, rings, ["in", "out"], 2, 3, "accuracy")
+    assert score > 0.97 and (params.get("gamma") == 0.5 or params.get("depth") == 4)
