@@ -53,35 +53,31 @@ def best_in_block(queries, query_ids, vectors, ids, k: int, levels=LEVELS):
         return np.partition(scores, -k, axis=1)[:, -k]
 
     # a few rows of high coarse bounds give each query a first threshold
-    first = segment_statistics(queries, levels[0]) @ segment_statistics(vectors, levels[0]).T
+    bound = segment_statistics(queries, levels[0]) @ segment_statistics(vectors, levels[0]).T
     same = query_ids[:, None] == ids[None, :]
-    first[same] = -np.inf
+    bound[same] = -np.inf
     probes = min(len(ids), 4 * k)
-    likely = np.argpartition(first, -probes, axis=1)[:, -probes:]
+    likely = np.argpartition(bound, -probes, axis=1)[:, -probes:]
     scores = np.einsum("qd,qpd->qp", queries, vectors[likely])
     scores[np.take_along_axis(same, likely, axis=1)] = -np.inf
-    best = floor_of_best(scores)
-
     room = 1e-9 * np.abs(queries).sum(axis=1) * max(1.0, np.abs(vectors).max(initial=0)) + 1e-6  # rounding of the bounds
-    query, row = np.nonzero((first >= (best - room)[:, None]) & ~same)
+    least = (floor_of_best(scores) - room)[:, None]
+
+    # each finer bound is taken for the rows that some query still needs, all queries in one product
+    rows, open_pairs = np.arange(len(ids)), (bound >= least) & ~same
     for level in levels[1:]:
-        q, v = segment_statistics(queries, level), segment_statistics(vectors, level)
-        keep = _products(q, v, query, row) >= (best - room)[query]
-        query, row = query[keep], row[keep]
-    score = _products(queries, vectors, query, row)
+        needed = open_pairs.any(axis=0)
+        rows, open_pairs = rows[needed], open_pairs[:, needed]
+        open_pairs &= segment_statistics(queries, level) @ segment_statistics(vectors[rows], level).T >= least
+    scores = np.where(open_pairs, queries @ vectors[rows].T, -np.inf)
+    query, place = np.nonzero(open_pairs & (scores >= floor_of_best(scores)[:, None]))
+    row, score = rows[place], scores[query, place]
     order = np.lexsort((ids[row], -score, query))
     query, row, score = query[order], row[order], score[order]
     rank = np.arange(len(query)) - np.searchsorted(query, query)
     return query[rank < k], row[rank < k], score[rank < k]
 
 
-def _products(left, right, i, j, at_once: int = 1 << 18):
-    import numpy as np
-
-    parts = [np.einsum("nd,nd->n", left[i[s : s + at_once]], right[j[s : s + at_once]]) for s in range(0, len(i), at_once)]
-    return np.concatenate(parts) if parts else np.zeros(0)
-
-
 def _blocks(df: DataFrame, size: int, scale: int) -> DataFrame:
     """``df`` (id, vector) as rows of up to ``size`` scaled whole-number vectors of one width."""
 
