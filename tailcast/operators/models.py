@@ -29,7 +29,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -325,12 +326,79 @@ def fit_kernel_svm(train: DataFrame, label: str, labels: Sequence[str], dim: int
 # ------------------------------------------------------------------ regressors
 
 
+@dataclass
+class TweedieRegression:
+    """Tweedie regression (power between 1 and 2, log link) with an L2 penalty on the mean half deviance.
+
+    The loss is convex in the coefficients, and each Newton step is shortened until the loss
+    falls, so a few very large targets cannot make the fit diverge. A pass over the
+    rows sends one sum per coefficient pair to the driver.
+    """
+
+    power: float = 1.5
+    alpha: float = 1.0
+    features: str = "lin_features"
+    label: str = "_t_pois"
+    max_iter: int = 50
+    tol: float = 1e-8
+
+    def fit(self, df: DataFrame) -> LinearRegressionModel:
+        """A linear model of the logarithm of the mean."""
+        rows = df.select(vector_to_array(self.features).alias("x"), F.col(self.label).cast("double").alias("y"))
+        n, mean = rows.agg(F.count("y"), F.avg("y")).first()
+        a, b = 1 - self.power, 2 - self.power
+
+        def pass_over(betas, slopes: bool):
+            """Total loss of each row of ``betas``; for the first one gradient and Hessian too, if ``slopes``."""
+
+            def sums(batches):
+                total = 0.0
+                for part in batches:
+                    if len(part):
+                        x = np.column_stack([np.stack(part["x"]), np.ones(len(part))])
+                        y = part["y"].to_numpy()[:, None]
+                        with np.errstate(over="ignore", invalid="ignore"):
+                            low, high = y * np.exp(a * (x @ betas.T)), np.exp(b * (x @ betas.T))
+                            found = [(high / b - low / a).sum(axis=0)]
+                        if slopes:
+                            found += [x.T @ (high - low)[:, 0], ((x * (b * high - a * low)[:, :1]).T @ x).ravel()]
+                        total = total + np.concatenate(found)
+                if np.ndim(total):
+                    yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+            merged = rows.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value")).collect()
+            return np.array([v for _, v in sorted(merged)]) / n
+
+        width = len(rows.first()["x"])
+        beta = np.append(np.zeros(width), np.log(max(mean, 1e-8)))
+        ridge = np.append(np.full(width, self.alpha), 0.0)
+        for _ in range(self.max_iter):
+            now = pass_over(beta[None, :], True)
+            gradient, hessian = now[1 : width + 2] + ridge * beta, now[width + 2 :].reshape(width + 1, -1) + np.diag(ridge)
+            steps = beta - np.linalg.solve(hessian, gradient) * 0.5 ** np.arange(16)[:, None]
+            losses = np.nan_to_num(pass_over(steps, False), nan=np.inf) + (ridge * steps**2).sum(axis=1) / 2
+            before, best = now[0] + (ridge * beta**2).sum() / 2, int(np.argmin(losses))
+            if losses[best] < before:
+                beta = steps[best]
+            if before - losses[best] <= self.tol * abs(before):
+                break
+        return self._model(df, beta)
+
+    @staticmethod
+    def _model(df: DataFrame, beta) -> LinearRegressionModel:
+        """MLlib's linear model with these coefficients: the exact fit of their values at unit vectors."""
+        width = len(beta) - 1
+        points = [(Vectors.sparse(width, {i: s}), float(beta[-1] + s * beta[i])) for i in range(width) for s in (-1.0, 1.0)]
+        known = df.sparkSession.createDataFrame(points, ["lin_features", "label"])
+        return LinearRegression(featuresCol="lin_features", solver="normal", regParam=0.0).fit(known)
+
+
 def expert_estimators(seed: int = 42, n_rows: int = 1, y_sd: float = 1.0, tree_iter: int = 20,
                       tweedie_power: float = 1.5) -> dict[str, tuple]:
     """The four experts: (estimator, target kind).
 
     Targets (see :func:`add_targets`): ``_t_log`` = ln(1 + max(y, 0)) for the
-    trees and ridge, ``_t_raw`` = max(y, 1e-8) for the Tweedie GLM.
+    trees and ridge, ``_t_pois`` = max(y, 0) for the Tweedie regression.
     """
     ridge_reg = 1.0 * y_sd / max(1, n_rows)
     return {
@@ -341,8 +409,7 @@ def expert_estimators(seed: int = 42, n_rows: int = 1, y_sd: float = 1.0, tree_i
                                 seed=seed + 1), "log"),
         "ridge": (LinearRegression(featuresCol="lin_features", labelCol="_t_log", regParam=ridge_reg, elasticNetParam=0.0,
                                    standardization=False, solver="normal"), "log"),
-        "tweedie": (GeneralizedLinearRegression(featuresCol="lin_features", labelCol="_t_raw", family="tweedie",
-                                                variancePower=tweedie_power, linkPower=0.0, maxIter=50, regParam=1e-4), "raw"),
+        "tweedie": (TweedieRegression(tweedie_power), "log_mean"),
     }
 
 
@@ -350,7 +417,7 @@ def add_targets(df: DataFrame, y: str) -> DataFrame:
     yc = F.col(y)
     floor0 = F.when(yc < 0, F.lit(0.0)).otherwise(yc)
     return df.withColumns(
-        {"_t_log": F.log1p(floor0), "_t_raw": F.when(yc < 1e-8, F.lit(1e-8)).otherwise(yc), "_t_pois": floor0}
+        {"_t_log": F.log1p(floor0), "_t_pois": floor0}
     )
 
 
@@ -358,7 +425,7 @@ def predict_expert(model, kind: str, df: DataFrame, out: str) -> DataFrame:
     m = model.copy()
     m.setPredictionCol("_p")
     scored = m.transform(df)
-    val = F.expm1(F.col("_p")) if kind == "log" else F.col("_p")
+    val = {"log": F.expm1("_p"), "log_mean": F.exp("_p"), "raw": F.col("_p")}[kind]
     return scored.withColumn(out, val).drop("_p")
 
 

@@ -102,6 +102,32 @@ def classification_report(cm: DataFrame, labels: Sequence[str]) -> DataFrame:
     return per.drop("tp").unionByName(accuracy).unionByName(macro).unionByName(weighted)
 
 
+def gate_quality(scored: DataFrame, evaluations: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Counts by predicted class, precision, recall and F1 of every class in every evaluation.
+
+    ``scored`` has ``evaluation``, ``actual`` and ``pred_class``. Accuracy and
+    the mean F1 repeat on each row of an evaluation; a class without rows counts zero.
+    """
+    grid = scored.sparkSession.createDataFrame([(e, lb) for e in evaluations for lb in labels], "evaluation string, actual string")
+    counts = scored.groupBy("evaluation", "actual").agg(*[F.count_if(F.col("pred_class") == lb).alias(f"pred_{lb}") for lb in labels])
+    counts = grid.join(counts, ["evaluation", "actual"], "left").fillna(0)
+    whole = Window.partitionBy("evaluation")
+    n = sum((F.col(f"pred_{lb}") for lb in labels), F.lit(0)).cast("bigint")
+    hits = F.coalesce(*[F.when(F.col("actual") == lb, F.col(f"pred_{lb}")) for lb in labels])
+    predicted = F.coalesce(*[F.when(F.col("actual") == lb, F.sum(f"pred_{lb}").over(whole)) for lb in labels])
+
+    def share(part, of):
+        return F.coalesce(F.try_divide(part.cast("double"), of), F.lit(0.0))
+
+    per = counts.withColumns({"n": n, "hits": hits, "predicted": predicted})
+    per = per.withColumn("f1", share(2 * F.col("hits"), F.col("n") + F.col("predicted")))
+    return per.select(
+        "evaluation", "actual", "n", *[f"pred_{lb}" for lb in labels],
+        share(F.col("hits"), F.col("predicted")).alias("precision"), share(F.col("hits"), F.col("n")).alias("recall"), "f1",
+        share(F.sum("hits").over(whole), F.sum("n").over(whole)).alias("accuracy"), F.avg("f1").over(whole).alias("macro_f1"),
+    )
+
+
 def log_loss(df: DataFrame, actual: str, prob_cols: dict[str, str], eps: float = 1e-15) -> DataFrame:
     """Multiclass log loss per actual class and overall ('all').
 
