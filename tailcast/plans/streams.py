@@ -2,8 +2,9 @@
 
 The score log and the store export are read as file streams from the table
 folder, where a table is one file or a folder of part files. Progress is kept
-in one folder per job and source, so a restarted job takes new files only;
-each job returns its final result table.
+in one folder per job and source, so a restarted job takes new files only; a
+single file that was replaced is a new source and is read whole. Each job
+returns its final result table.
 """
 
 from __future__ import annotations
@@ -21,17 +22,29 @@ def _schema(spark: SparkSession, table_dir: str, name: str):
     return spark.read.parquet(table_path(table_dir, name)).schema
 
 
+def _status(spark: SparkSession, table_dir: str, name: str):
+    """Hadoop's status of a table's file or folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+
+
 def _files(spark: SparkSession, table_dir: str, name: str) -> tuple[str, str]:
     """Folder and name pattern of a table's files."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    return (table_path(table_dir, name), "*.parquet") if status.isDirectory() else (table_dir, f"{name}.parquet")
+    folder = _status(spark, table_dir, name).isDirectory()
+    return (table_path(table_dir, name), "*.parquet") if folder else (table_dir, f"{name}.parquet")
+
+
+def _state(spark: SparkSession, job: str, table_dir: str, name: str) -> str:
+    """The folder of a job's progress; file streams never reread a path, so each version of a single file has its own."""
+    status = _status(spark, table_dir, name)
+    version = "" if status.isDirectory() else f"|{status.getModificationTime()}|{status.getLen()}"
+    return state_folder(spark, job, table_dir + version)
 
 
 def score_log_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Upsert the score log, batch by batch, into the latest prediction per store and model."""
     out = J.score_log_upsert(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
-                             state_folder(spark, "score_log_current", table_dir))
+                             _state(spark, "score_log_current", table_dir, "score_log"))
     return out.select("KEY", "model", "score_id", "run_at", "logged_at", "pred_amount", "p_low", "p_middle",
                       "p_high", "pred_class", "lo_amount", "hi_amount")
 
@@ -40,13 +53,13 @@ def score_log_stream_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streaming error metrics per scoring run and model against actual average amounts."""
     actuals = stores(spark, table_dir, S.KEY, S.AVG_AMOUNT).select(S.KEY, F.col(S.AVG_AMOUNT).alias("y"))
     return J.score_quality_stream(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
-                                  actuals, state_folder(spark, "score_log_stream_quality", table_dir))
+                                  actuals, _state(spark, "score_log_stream_quality", table_dir, "score_log"))
 
 
 def gate_drift_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Streaming per-run means of gate probabilities and predicted class shares."""
     return J.gate_drift_stream(spark, *_files(spark, table_dir, "score_log"), _schema(spark, table_dir, "score_log"),
-                               state_folder(spark, "gate_drift_stream", table_dir))
+                               _state(spark, "gate_drift_stream", table_dir, "score_log"))
 
 
 UPSERT_VALUES = [S.AMOUNT, S.AVG_AMOUNT, S.CITY, S.CUISINE, "NUM_SEATS"]
@@ -55,6 +68,6 @@ UPSERT_VALUES = [S.AMOUNT, S.AVG_AMOUNT, S.CITY, S.CUISINE, "NUM_SEATS"]
 def store_export_stream_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store export files upserted by KEY as they arrive; later observed_at wins."""
     out = J.store_export_upsert(spark, *_files(spark, table_dir, "restaurants"), _schema(spark, table_dir, "restaurants"),
-                                REQUIRED_STORE_COLUMNS, UPSERT_VALUES, state_folder(spark, "store_export_stream_upsert", table_dir))
+                                REQUIRED_STORE_COLUMNS, UPSERT_VALUES, _state(spark, "store_export_stream_upsert", table_dir, "restaurants"))
     return out.select(S.KEY, S.OBSERVED_AT, *UPSERT_VALUES)
 

@@ -45,6 +45,19 @@ def test_monitor_counts_late_files_and_goes_on_after_a_stop(spark, split_log):
     assert 0 < before < gate.count()
 
 
+def test_replaced_single_file_is_read_whole(spark, tmp_path):
+    log = spark.read.parquet(os.path.join(table_dir("sf0.001"), "score_log.parquet"))
+    middle = log.agg(F.percentile("score_id", 0.5)).first()[0]
+    counted = []
+    for i, rows in enumerate((log.where(F.col("score_id") <= middle), log)):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        (tmp_path / "in").mkdir(exist_ok=True)
+        shutil.copy(next((tmp_path / f"p{i}").glob("part-*.parquet")), tmp_path / "in" / "score_log.parquet")
+        counted.append(streams.gate_drift_stream(spark, str(tmp_path / "in")).agg(F.sum("n")).first()[0])
+    whole = read_score_log(spark, table_dir("sf0.001")).where("model = 'gate'").count()
+    assert counted[0] < counted[1] == whole
+
+
 @pytest.mark.parametrize("l1", [0.0, 0.01])
 def test_quantile_solver_reaches_the_optimum(spark, l1):
     rng = np.random.default_rng(2)
