@@ -18,15 +18,15 @@ from tailcast.llm.simhash import near_duplicates
 from tailcast.llm.tokens import read_file, tokenizer_file
 from tailcast.plans.common import run_folder
 
-#: A document goes if no language reaches this probability.
-LEAST_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts that are null or have no letter go."""
+    """Documents in one or more languages that the labelled ones teach; texts that are null or have no letter go.
+
+    The score doesn't count here: it is a mean over the text, which is low for a clean text in several languages.
+    """
     model = train_languages(docs, "doc_id", "text", "lang")
     found = identify_language(docs, "text", model)
-    return found.where((F.col("language") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    return found.where(F.col("language") != UNKNOWN).select("row.*")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
