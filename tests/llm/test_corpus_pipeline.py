@@ -15,3 +15,11 @@ def test_clean_text_in_three_languages_stays(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
     assert kept == {r[0] for r in rows} - {1001}
+
+
+def test_repeated_row_stays_once(spark):
+    rng = random.Random(6)
+    text, other = (" ".join("".join(rng.choices(v, k=6)) for _ in range(3000)) for v in ("abcdefg", "hijklmn"))
+    table = spark.createDataFrame([(1, text), (1, text), (2, text + " end"), (3, other)], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (3, other)]
