@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tailcast.plans.common import cut_lineage
 
 MIN_WORDS = 50
+#: White space of any script; it is trimmed from lines and parts their words.
+BLANKS = "\t\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -23,13 +25,13 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
 
     Columns: ``id``, ``text_hash``, ``fingerprint`` (smallest line hash) and ``at`` (its line), ``run`` (hash
     of all lines), ``first`` and ``last`` line. Blank lines count for nothing; lines are compared without
-    outer spaces, and a word ends at each space.
+    outer white space, and any run of white space parts two words.
     """
     lines = df.where(F.col(text).isNotNull()).select(
         F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line")
     )
-    bare = F.trim("line")
-    words = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1
+    bare = F.trim("line", F.lit(BLANKS))
+    words = F.regexp_count("line", F.lit(f"[^{BLANKS}]+"))
     lines = lines.where(bare != "").select("id", "text_hash", "place", F.xxhash64(bare).alias("hash"), words.cast("bigint").alias("words"))
     lines = lines.repartition("id", "text_hash").distinct()  # repeated rows are one document; dealt out once for all that follows
     document = Window.partitionBy("id", "text_hash")

@@ -57,6 +57,14 @@ def test_null_and_repeated_keys_keep_their_first_passage(spark):
     assert sorted(r.text for r in found.collect()) == sorted(["", "", text, "new"])
 
 
+def test_passages_match_across_line_ends_and_tabs(spark):
+    lines = [" ".join(f"{a}{i}" for i in range(6)) for a in "abc"]
+    tabbed = "\t".join(f"t{i}" for i in range(12))
+    rows = [(1, "\n".join(lines)), (2, "\r\n".join(lines) + "\r\nnew"), (3, tabbed), (4, tabbed + "\nnew"), (5, "few     words"), (6, "few     words")]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "id int, text string"), "id", "text", min_words=6)
+    assert {r.id: r.text for r in found.select("row.id", "text").collect()} == dict(rows) | {2: "new", 4: "new"}
+
+
 def test_links_of_fingerprints_equal_all_pairs(spark):
     rng = random.Random(2)
     prints = {0, (1 << 64) - 1}
