@@ -31,7 +31,10 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
         F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line")
     )
     bare = F.trim("line", F.lit(BLANKS))
-    words = F.regexp_count("line", F.lit(f"[^{BLANKS}]+"))
+    # in lines with single plain spaces only, counting these is much cheaper; the ranges hold no other white space
+    odd = F.contains(bare, F.lit("  ")) | bare.rlike(r"[^ -~\u00a1-\u167f\u3001-\ud7ff]")
+    spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit("")))
+    words = F.when(odd, F.regexp_count(bare, F.lit(f"[^{BLANKS}]+"))).otherwise(spaces + 1)
     lines = lines.where(bare != "").select("id", "text_hash", "place", F.xxhash64(bare).alias("hash"), words.cast("bigint").alias("words"))
     lines = lines.repartition("id", "text_hash").distinct()  # repeated rows are one document; dealt out once for all that follows
     document = Window.partitionBy("id", "text_hash")
