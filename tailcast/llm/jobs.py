@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailcast.llm.alignment import align_tokenizers
 from tailcast.llm.byte_codec import round_trip
+from tailcast.llm.collocations import mine_collocations
+from tailcast.llm.contamination import find_contamination
 from tailcast.llm.counting import count_tokens
 from tailcast.llm.language import identify_language, train_languages
 from tailcast.llm.licenses import scan_licenses
@@ -24,6 +27,7 @@ from tailcast.llm.topk import top_products
 
 TOKEN_LIMIT = 1024
 SHARDS = 24
+PHRASES_PER_LANGUAGE = 2000
 
 
 def _documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -106,3 +110,26 @@ def near_duplicate_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of 0.9 or more; the first of a group is kept."""
     found = near_vectors(_embeddings(spark, table_dir), "vec_id", "embedding", threshold=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of their groups."""
+    vocabulary, model = read_file(tokenizer_file("byte_bpe_50k.json")), read_file(tokenizer_file("piece_bpe_32k.model"))
+    found = align_tokenizers(_documents(spark, table_dir), "doc_id", "text", vocabulary, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return mine_collocations(_documents(spark, table_dir), "text", "lang", PHRASES_PER_LANGUAGE)
+
+
+def contaminated_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Words of every document that stand in ten-word windows of benchmark items, with a digest of the items' ids."""
+    benchmark = spark.read.parquet(f"{table_dir}/benchmark.parquet")
+    found = find_contamination(_documents(spark, table_dir), "doc_id", "text", benchmark, "item_id", "text")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
