@@ -12,13 +12,12 @@ overload one task; their suffixes are told apart by one or two more words.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailcast.llm.words import Words, byte_class, lower_case, text_slices
+from tailcast.llm.words import Words, byte_class, content_hashes, lower_case, text_slices
 from tailcast.plans.common import cut_lineage
 
 LONGEST = 4
@@ -28,18 +27,21 @@ WITHIN = 80
 #: Language of texts without one.
 UNKNOWN = "und"
 #: Bytes of text whose suffixes a task sorts together.
-SLICE = 1 << 24
+SLICE = 1 << 22
 #: Suffixes sorted together, at most, unless one beginning holds more.
 ROUTE_SUFFIXES = 1 << 20
+#: Parts of up to so many pointers are sorted outright, all together.
+SMALL = 1 << 12
 
 _SCHEMA = "lang string, phrase string, words int, n bigint"
 
 
-class Suffixes:
-    """Distinct suffixes of a slice of texts, sorted, with their ``counts``.
+class Pieces:
+    """The words of a slice of texts as numbers.
 
-    ``rows`` has a column for the language and one for each of ``LONGEST`` words: places in ``names``, 0 past the
-    end of the piece. Languages are held as hexadecimal text, which no separator can break.
+    ``names`` (Arrow binary) has an empty name first, then the distinct words, then the languages, each after a line
+    end, which no word holds; ``hashes`` has a hash of each name. ``ids`` and ``langs`` give every word and its language by their
+    place there.
     """
 
     def __init__(self, data, offsets, langs: list[str | None]):
@@ -52,64 +54,76 @@ class Suffixes:
         words = Words(data, offsets, is_word, lower_case())
         encoded = words.values.dictionary_encode()
         text_of = np.repeat(np.arange(len(langs)), np.diff(words.bounds))
-        piece = np.cumsum(is_break[data])[words.starts] + text_of
-        lang = pa.array([(x if x is not None else UNKNOWN).encode().hex().encode() for x in langs], pa.binary()).dictionary_encode()
-
-        self.total, self.words = len(words), len(encoded.dictionary) + 1
-        self.names = [b"", *encoded.dictionary.to_pylist(), *lang.dictionary.to_pylist()]
-        ids = encoded.indices.to_numpy().astype(np.int64) + 1
-        rows = np.zeros((LONGEST + 1, len(ids)), dtype=np.int64)
-        rows[0] = (lang.indices.to_numpy().astype(np.int64) + 1 + len(encoded.dictionary))[text_of]
-        for d in range(min(LONGEST, len(ids))):
-            rows[d + 1, : len(ids) - d] = np.where(piece[d:] == piece[: len(ids) - d], ids[d:], 0)
-        order = np.lexsort((rows[3] << 32 | rows[4], rows[1] << 32 | rows[2], rows[0]))
-        rows = rows[:, order]
-        first = np.flatnonzero(np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])[: len(ids)])
-        self.rows = rows[:, first].T.astype(np.int32)
-        self.counts = np.diff(first, append=len(ids))
-
-    def prefixes(self, words: int):
-        """First row and count of every beginning of so many words."""
+        lang = pa.array([b"\n" + (UNKNOWN if x is None else x).encode() for x in langs], pa.large_binary()).dictionary_encode()
+
+        self.names = pa.concat_arrays([pa.array([b""], pa.large_binary()), encoded.dictionary, lang.dictionary])
+        self.hashes = content_hashes(self.names)
+        self.ids = encoded.indices.to_numpy().astype(np.int64) + 1
+        self.langs = (lang.indices.to_numpy().astype(np.int64) + 1 + len(encoded.dictionary))[text_of]
+        self._piece = np.searchsorted(np.flatnonzero(is_break[data]), words.starts) + text_of
+
+    def ahead(self, by: int):
+        """The word so many places further on in the same piece, for each word; 0 past the piece's end."""
         import numpy as np
 
-        part = self.rows[:, : words + 1]
-        first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]).any(axis=1)])[: len(part)])
-        whole = part[first, words] > 0
-        return first[whole], (np.add.reduceat(self.counts, first) if len(first) else first)[whole]
+        out, here = np.zeros_like(self.ids), self._piece
+        if by < len(out):
+            out[: len(out) - by] = np.where(here[by:] == here[: len(here) - by], self.ids[by:], 0)
+        return out
 
-    def beginnings(self, phrases: list[tuple[str, str, int]]) -> Iterator[tuple[int, int, int]]:
-        """The rows, from and up to, that start with each phrase (language, text, words) that occurs, and its words."""
+    def suffixes(self):
+        """Distinct suffixes (language and up to ``LONGEST`` words, 0 past the end of the piece), and their counts."""
         import numpy as np
 
-        place = {name: i for i, name in enumerate(self.names[: self.words])} if phrases else {}
-        langs = {name: i for i, name in enumerate(self.names[self.words :], self.words)}
-        for lang, phrase, words in phrases:
-            ids = [langs.get(lang.encode().hex().encode()), *(place.get(w.encode()) for w in phrase.split(" "))]
-            start, stop = 0, len(self.rows)
-            for d, i in enumerate(ids):
-                column = self.rows[start:stop, d]
-                start, stop = (start, start) if i is None else start + np.searchsorted(column, [i, i + 1])
-            if start < stop:
-                yield int(start), int(stop), words
+        columns = [self.langs, *(self.ahead(d) for d in range(LONGEST))]
+        packed = _packed(columns)
+        order = np.lexsort(packed[::-1])
+        first = np.flatnonzero(_changes([k[order] for k in packed]))
+        return np.stack([c[order[first]] for c in columns], axis=1).astype(np.int32), np.diff(first, append=len(order))
+
+
+def _packed(columns: list) -> list:
+    """Columns of non-negative 32-bit numbers, two to a key."""
+    pairs = [columns[i : i + 2] for i in range(0, len(columns), 2)]
+    return [p[0].astype("int64") << 32 | p[1] if len(p) == 2 else p[0] for p in pairs]
+
+
+def _changes(keys: list):
+    """Whether a row differs from the one before in any key; the first does."""
+    import numpy as np
+
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return new
+
+
+def _strings(values):
+    import pyarrow as pa
+
+    return values.cast(pa.large_string()).cast(pa.string())
+
 
-    def phrase(self, row: int, words: int) -> tuple[str, str]:
-        """Language and text of a row's first words."""
-        lang, *rest = (self.names[i] for i in self.rows[row, : words + 1])
-        return bytes.fromhex(lang.decode()).decode(), b" ".join(rest).decode()
+def _mixed(hashes, last):
+    """Hashes of sequences that go on by names with the hashes ``last``."""
+    import numpy as np
+
+    return (hashes + last) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def frequent_prefixes(rows, counts, least: int, done: int = 0) -> Iterator[tuple[int, int, int]]:
     """Multikey three-way quicksort of row pointers: yields a row, a length and the count of each beginning.
 
     ``rows`` holds a sequence of numbers in each row, 0 past its end; ``counts`` how often it occurs. Beginnings of up to ``done``
-    numbers aren't reported, nor any that occur fewer than ``least`` times: their parts are left unsorted.
+    numbers aren't reported, nor any that occur fewer than ``least`` times: their parts are left unsorted. As is usual, what is left in
+    small parts is sorted by a plain sort, here of all of them at once.
     """
     import numpy as np
 
-    stack = [(np.arange(len(rows)), 0)]
+    stack, small = [(np.arange(len(rows)), 0)], []
     while stack:
         part, depth = stack.pop()
-        if len(part) < least and counts[part].sum() < least:
+        if len(part) <= SMALL:
+            small.append((part, depth))
             continue
         keys = rows[part, depth]
         pivot = keys[len(keys) // 2]
@@ -125,116 +139,153 @@ def frequent_prefixes(rows, counts, least: int, done: int = 0) -> Iterator[tuple
             if depth + 1 < rows.shape[1]:
                 stack.append((part, depth + 1))
 
+    totals = [int(counts[part].sum()) for part, _ in small]
+    small = [found for found, total in zip(small, totals) if total >= max(least, 1)]
+    if not small:
+        return
+    sizes = [len(part) for part, _ in small]
+    part, depth = np.repeat(np.arange(len(small)), sizes), np.repeat([d for _, d in small], sizes)
+    pointers = np.concatenate([p for p, _ in small])
+    order = np.lexsort(_packed([part, *rows[pointers].T])[::-1])
+    part, depth, pointers = part[order], depth[order], pointers[order]
+    new, counts = _changes([part]), counts[pointers]
+    for d in range(rows.shape[1]):
+        column = rows[pointers, d]
+        new |= _changes([column])
+        first = np.flatnonzero(new)
+        size = np.add.reduceat(counts, first)
+        if d >= done:
+            good = (size >= least) & (depth[first] <= d) & (column[first] > 0)
+            yield from zip(pointers[first[good]].tolist(), [d + 1] * int(good.sum()), size[good].tolist())
+
 
 def _leading(rows: DataFrame, share: int) -> DataFrame:
-    """Counts of all words, and of the first two and three words that start over one in ``share`` suffixes of a slice."""
+    """Counts of all words, and of the first two and three words that start over one in ``share`` suffixes of a slice.
+
+    The latter have no language, and a hash of language and words as their ``phrase``.
+    """
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1), SLICE):
-                found = Suffixes(data, offsets, batch.column(0).slice(first, len(offsets) - 1).to_pylist())
-                out = []
-                for words in (1, 2, 3):
-                    at, size = found.prefixes(words)
-                    if words > 1:
-                        heavy = size * share > found.total
-                        at, size = at[heavy], size[heavy]
-                    out += [(*found.phrase(i, words), words, n) for i, n in zip(at.tolist(), size.tolist())]
+                found = Pieces(data, offsets, batch.column(0).slice(first, len(offsets) - 1).to_pylist())
+                key, same, size = np.unique(found.langs << 32 | found.ids, return_inverse=True, return_counts=True)
+                lang = pc.utf8_slice_codeunits(_strings(found.names.take(pa.array(key >> 32))), 1)
+                word = _strings(found.names.take(pa.array(key & 0xFFFFFFFF)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                    names=["lang", "phrase", "words", "n"],
+                    [lang, word, pa.array(np.ones(len(key)), pa.int32()), pa.array(size, pa.int64())], names=["lang", "phrase", "words", "n"]
                 )
+                at = np.arange(len(same))
+                mixed = _mixed(found.hashes[found.langs], found.hashes[found.ids])
+                for words in (2, 3):
+                    heavy = size[same] * share > len(found.ids)
+                    at, mixed = at[heavy], mixed[heavy]
+                    after = found.ahead(words - 1)[at]
+                    at, mixed = at[after > 0], _mixed(mixed, found.hashes[after])[after > 0]
+                    key, same, size = np.unique(mixed, return_inverse=True, return_counts=True)
+                    many = size * share > len(found.ids)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.nulls(int(many.sum()), pa.string()), pa.array(key[many]).cast(pa.string()),
+                            pa.array(np.full(many.sum(), words), pa.int32()), pa.array(size[many], pa.int64()),
+                        ],
+                        names=["lang", "phrase", "words", "n"],
+                    )
 
     return rows.mapInArrow(run, _SCHEMA).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def _routed(rows: DataFrame, routes: int, heavy: list[tuple[str, str, int]]) -> DataFrame:
-    """Suffixes of two words or more by route, packed: ``names``, ``places`` among them and ``counts`` (64-bit).
+def _routed(rows: DataFrame, routes: int, heavy: list[int]) -> DataFrame:
+    """Suffixes of two words or more by route, packed: their distinct names (``letters`` and where each ``ends``),
+    ``places`` among these, and ``counts``.
 
-    ``known`` is the number of leading words that choose the route: two, or one more than a heavy beginning has.
+    ``known`` is the number of leading words that choose the route: two, or one more than a heavy beginning (given by its hash) has.
     """
 
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        often = np.array(sorted(heavy), dtype=np.uint64)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1), SLICE):
-                found = Suffixes(data, offsets, batch.column(0).slice(first, len(offsets) - 1).to_pylist())
-                known = np.full(len(found.rows), 2)
-                for start, stop, words in found.beginnings(heavy):
-                    known[start:stop] = np.maximum(known[start:stop], words + 1)
-                check = np.fromiter(map(zlib.crc32, found.names), np.uint64, len(found.names))
-                mixed = np.zeros(len(known), dtype=np.uint64)
-                for d in range(LONGEST + 1):
-                    mixed = (mixed + np.where(d <= known, check[found.rows[:, d]], 0).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                found = Pieces(data, offsets, batch.column(0).slice(first, len(offsets) - 1).to_pylist())
+                suffixes, counts = found.suffixes()
+                longer = suffixes[:, 2] > 0
+                suffixes, counts = suffixes[longer], counts[longer]
+                mixed = _mixed(found.hashes[suffixes[:, 0]], found.hashes[suffixes[:, 1]])
+                mixed, known = _mixed(mixed, found.hashes[suffixes[:, 2]]), np.full(len(suffixes), 2)
+                for words in (3, 4):
+                    more = np.flatnonzero((known == words - 1) & np.isin(mixed, often))
+                    mixed[more] = _mixed(mixed[more], found.hashes[suffixes[more, words]])
+                    known[more] = words
                 route = (mixed >> np.uint64(33)).astype(np.int64) % routes * (LONGEST + 1) + known
-                route[found.rows[:, 2] == 0] = -1  # a single word
                 order = np.argsort(route, kind="stable")
                 starts = np.flatnonzero(np.diff(route[order], prepend=-1))
-                out = []
+                number, out = np.empty(len(found.names), dtype=np.int32), []
                 for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
-                    own = order[start:stop]
-                    used, places = np.unique(found.rows[own], return_inverse=True)
-                    names = b"\n".join([found.names[i] for i in used])
-                    code = int(route[own[0]])
-                    out.append((*divmod(code, LONGEST + 1), names, places.astype(np.int32).tobytes(), found.counts[own].tobytes()))
-                columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)]
-                yield pa.RecordBatch.from_arrays(columns, names=["route", "known", "names", "places", "counts"])
+                    own = suffixes[order[start:stop]]
+                    used = np.sort(own, axis=None)
+                    used = used[_changes([used])]
+                    number[used] = np.arange(len(used))
+                    _, ends, letters = found.names.take(pa.array(used)).cast(pa.binary()).buffers()
+                    packed = letters.to_pybytes(), ends.to_pybytes()[: 4 * len(used) + 4], number[own].tobytes(), counts[order[start:stop]].tobytes()
+                    out.append((*divmod(int(route[order[start]]), LONGEST + 1), *packed))
+                types = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
+                columns = [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, types)]
+                yield pa.RecordBatch.from_arrays(columns, names=["route", "known", "letters", "ends", "places", "counts"])
 
-    return rows.mapInArrow(run, "route bigint, known int, names binary, places binary, counts binary")
+    return rows.mapInArrow(run, "route bigint, known int, letters binary, ends binary, places binary, counts binary")
 
 
 def _counted(routed: DataFrame, least: int) -> DataFrame:
     """Counts of phrases of two words or more; those of heavy beginnings come in parts, one from each of their routes."""
 
-    def count(packs: list[tuple], known: int) -> list[tuple]:
+    def count(packs: list[tuple], known: int):
         import numpy as np
-
-        numbers: dict[bytes, int] = {b"": 0}
-        rows = []
-        for names, places, _ in packs:
-            number = np.array([numbers.setdefault(n, len(numbers)) for n in names.split(b"\n")], dtype=np.int32)
-            rows.append(number[np.frombuffer(places, np.int32)])
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        sizes = [len(ends) // 4 - 1 for _, ends, _, _ in packs]
+        names = [pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(e), pa.py_buffer(x)]) for n, (x, e, _, _) in zip(sizes, packs)]
+        encoded = pa.concat_arrays([pa.array([b""], pa.large_binary()), *(x.cast(pa.large_binary()) for x in names)]).dictionary_encode()
+        names, numbers = encoded.dictionary, encoded.indices.to_numpy()
+        rows, at = [], 1
+        for size, (_, _, places, _) in zip(sizes, packs):
+            rows.append(numbers[at : at + size][np.frombuffer(places, np.int32)])
+            at += size
         rows = np.concatenate(rows).reshape(-1, LONGEST + 1)
-        counts = np.concatenate([np.frombuffer(c, np.int64) for _, _, c in packs])
-        names = list(numbers)
+        counts = np.concatenate([np.frombuffer(c, np.int64) for *_, c in packs])
         found = list(frequent_prefixes(rows, counts, least, known))
         if known > 2:
             found += frequent_prefixes(rows[:, :known], counts, 1, 2)
-        out = []
-        for row, length, n in found:
-            lang, *words = (names[i] for i in rows[row, :length])
-            out.append((bytes.fromhex(lang.decode()).decode(), b" ".join(words).decode(), len(words), n))
-        return out
+        row, length, n = np.array(found, dtype=np.int64).reshape(-1, 3).T
+        words = [names.take(pa.array(np.where(d < length, rows[row, d], 0))) for d in range(LONGEST + 1)]
+        phrase = pc.binary_join_element_wise(*words[1:], pa.scalar(b" ", pa.large_binary()))
+        # without the line end, and the spaces of the words that shorter phrases lack
+        columns = [pc.utf8_slice_codeunits(_strings(words[0]), 1), pc.utf8_rtrim(_strings(phrase), " ")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array((length - 1).astype(np.int32)), pa.array(n)], names=["lang", "phrase", "words", "n"])
 
     def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        types = (pa.string(), pa.string(), pa.int32(), pa.int64())
-
-        def counted():
-            columns = list(zip(*count(packs, at[1]))) or [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "phrase", "words", "n"])
-
         at, packs = None, []
         for batch in batches:
             for route, known, *pack in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != (route, known):
                     if packs:
-                        yield counted()
+                        yield count(packs, at[1])
                     at, packs = (route, known), []
                 packs.append(pack)
         if packs:
-            yield counted()
+            yield count(packs, at[1])
 
     return routed.repartition("route").sortWithinPartitions("route", "known").mapInArrow(run, _SCHEMA)
 
 
+
 def phrase_counts(df: DataFrame, text: str, lang: str, least: int = MIN_COUNT) -> DataFrame:
     """Exact counts of every word, and of every sequence of up to ``LONGEST`` words that occurs ``least`` times.
 
@@ -246,8 +297,8 @@ def phrase_counts(df: DataFrame, text: str, lang: str, least: int = MIN_COUNT) -
     leading = cut_lineage(_leading(rows, 8 * partitions))
     total = leading.where("words = 1").agg(F.sum("n")).first()[0] or 0
     routes = max(4 * partitions, -(-total // ROUTE_SUFFIXES))
-    heavy = leading.where((F.col("words") > 1) & (F.col("n") * 8 * partitions > total)).drop("n").collect()  # at most 8 for each partition and length
-    parts = _counted(_routed(rows, routes, [tuple(r) for r in heavy]), least)
+    heavy = leading.where((F.col("words") > 1) & (F.col("n") * 8 * partitions > total)).select("phrase").collect()  # at most 8 for each partition and length
+    parts = _counted(_routed(rows, routes, [int(r.phrase) for r in heavy]), least)
     longer = parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return cut_lineage(leading.where("words = 1").unionByName(longer))
 

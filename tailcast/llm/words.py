@@ -24,6 +24,21 @@ def lower_case():
     return table
 
 
+def content_hashes(values):
+    """A 64-bit hash of each entry of an Arrow large binary array; it depends on nothing else."""
+    import numpy as np
+
+    _, places, data = values.buffers()
+    ends = np.frombuffer(places, np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
+    sizes, ends = np.diff(ends), ends - ends[0]
+    weights = np.cumprod(np.full(min(int(sizes.max(initial=1)), 1 << 12) + 1, 0x9E3779B97F4A7C15, dtype=np.uint64))
+    within = np.arange(len(data)) - np.repeat(ends[:-1], sizes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * weights[within % len(weights)], dtype=np.uint64)])
+    mixed = sums[ends[1:]] - sums[ends[:-1]]
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def text_slices(column, most: int) -> Iterator[tuple]:
     """Neighbouring rows of a string column with up to ``most`` bytes together (one row may exceed it).
 
