@@ -5,28 +5,27 @@ of the ends, the ranges fall into groups wherever a start reaches that maximum:
 tokenizers end a token. Inside a group every pair of overlapping tokens is a link.
 
 Neither tokenizer has a token that reaches over a single space between two
-words, so texts are aligned in units of a space and what follows it, and each
-distinct unit only once in a task.
+words, so texts are aligned in units of a space and what follows it. Each
+distinct unit of a slice of texts is encoded and aligned once.
 """
 
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailcast.llm.tokens import id_lengths, text_encoder
+from tailcast.llm.words import byte_class, text_slices
 from tailcast.plans.common import cut_lineage
 
-#: A single space between two words.
-GAP = re.compile(r"(?<=\S) (?=\S)")
-#: Characters of aligned units that a task keeps; beyond it the store starts afresh.
-KEPT = 1 << 23
-#: Characters of texts that a task takes together; one text may exceed it.
-SLICE = 1 << 22
+#: Bytes of texts that a task takes together; one text may exceed it.
+SLICE = 1 << 23
+#: Linked id pairs that a task counts before it passes them on.
+COUNTED = 1 << 20
 #: Linked id pairs whose counts are looked up in one pass over the texts.
 PAIRS = 1 << 23
 #: sentencepiece's sign for a space.
@@ -34,57 +33,95 @@ SPACE = "▁"
 
 
 class TokenizerPair:
-    """A byte-level BPE vocabulary (first) and a sentencepiece model (second), with the bytes of each id."""
+    """A byte-level BPE vocabulary (first) and a sentencepiece model (second), with the bytes of each id (Arrow binary)."""
 
     def __init__(self, vocabulary: bytes, model: bytes):
+        import pyarrow as pa
         import sentencepiece
 
         _, self.first = text_encoder(vocabulary)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.first_bytes = [self.first.decode_single_token_bytes(i) if n else b"" for i, n in enumerate(id_lengths(self.first))]
+        spelled = [self.first.decode_single_token_bytes(i) if n else b"" for i, n in enumerate(id_lengths(self.first))]
+        self.first_bytes = pa.array(spelled, pa.large_binary())
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
-        self.second_bytes = [
-            bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
-        ]
+        spelled = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.second_bytes = pa.array(spelled, pa.large_binary())
         self.whole_texts = any(SPACE in p.lstrip(SPACE) for p in pieces)
 
-    def units(self, text: str) -> list[str]:
-        """Parts of a text without the single spaces between them."""
-        return [text] if self.whole_texts or not text else GAP.split(text)
-
 
 @functools.lru_cache(maxsize=1)
 def tokenizer_pair(vocabulary: bytes, model: bytes) -> TokenizerPair:
     return TokenizerPair(vocabulary, model)
 
 
+def word_gaps(data, offsets):
+    """Places of the single spaces between two words of one text, given the texts' UTF-8 bytes and where each starts.
+
+    A few signs beside which a space is left alone share their first byte with other white space or are combining marks.
+    """
+    import numpy as np
+
+    visible = (0x21, 0x7E)
+    before, after = byte_class(visible, (0x80, 0xBF)), byte_class(visible, (0xC3, 0xCB), (0xCE, 0xE0), (0xE3, 0xF4))
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    at = np.flatnonzero(data == 0x20)
+    at = at[(at > 0) & (at + 1 < len(data))]
+    at = at[~edge[at] & ~edge[at + 1] & before[data[at - 1]] & after[data[at + 1]]]
+    wide = data[at - 1] >= 0x80
+    one, two = data[np.maximum(at - 2, 0)], data[np.maximum(at - 3, 0)]
+    space_before = wide & ((one == 0xC2) | (two == 0xE1) | (two == 0xE2) | ((two == 0xE3) & (one == 0x80)))
+    space_after = (data[at + 1] == 0xE3) & (data[np.minimum(at + 2, len(data) - 1)] == 0x80)
+    return at[~space_before & ~space_after]
+
+
 class Alignment:
-    """Groups and links of several units; each unit is encoded with a space before it.
+    """Tokens, groups and links of several texts, aligned by distinct units, each with a space before it.
 
     Arrays by unit: ``valid`` (both tokenizers give back its bytes), ``tokens_a``, ``tokens_b``, ``groups``, ``links``; ``pairs`` has the
-    linked ids (second's id times 2**32 plus first's) of one unit after the other. Units that aren't valid have no tokens.
+    linked ids (second's id times 2**32 plus first's) of one unit after the other. Units that aren't valid have no
+    tokens. ``places`` has the units of one text after the other, ``bounds`` the first of each text.
     """
 
-    def __init__(self, pair: TokenizerPair, units: list[str]):
+    def __init__(self, pair: TokenizerPair, data, offsets):
+        import numpy as np
+        import pyarrow as pa
+
+        gaps = data[:0] if pair.whole_texts else word_gaps(data, offsets)
+        ends = np.sort(np.concatenate([gaps.astype(np.int64) * 2, offsets[1:] * 2 + 1]))  # even: ends at a gap, odd: with the text
+        at_gap = ends % 2 == 0
+        self.bounds = np.concatenate([[0], np.flatnonzero(~at_gap)[:-1] + 1])
+        ends = ends // 2 - np.cumsum(at_gap) + at_gap
+        inside = np.ones(len(data), dtype=bool)
+        inside[gaps] = False
+        parts = [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(data[inside])]
+        units = pa.Array.from_buffers(pa.large_binary(), len(ends), parts).dictionary_encode()
+        self.places, units = units.indices.to_numpy(), units.dictionary
+        self._align(pair, units)
+
+    def _align(self, pair: TokenizerPair, units) -> None:
         import numpy as np
 
-        spelled = [(" " + u).encode() for u in units]
-        ids_a = [pair.first.encode_ordinary(" " + u) for u in units]
-        ids_b = pair.second.encode(units, num_threads=1)
-        names_a, names_b = pair.first_bytes, pair.second_bytes
-        valid = [
-            b"".join([names_a[i] for i in a]) == s == b"".join([names_b[i] for i in b]) and bool(u)
-            for u, s, a, b in zip(units, spelled, ids_a, ids_b)
-        ]
-        self.valid = np.array(valid, dtype=bool)
-        sides = []
-        for ids, names in ((ids_a, names_a), (ids_b, names_b)):
-            ids = [i if ok else [] for i, ok in zip(ids, valid)]
-            flat = np.fromiter((i for unit in ids for i in unit), np.int64)
-            size = np.fromiter((len(names[i]) for i in flat.tolist()), np.int64, len(flat))
-            ends = np.cumsum(size)  # units follow one another, with the same bytes on both sides
-            sides.append((flat, ends - size, ends, np.array([len(i) for i in ids], dtype=np.int64)))
-        (a, start_a, end_a, self.tokens_a), (b, start_b, end_b, self.tokens_b) = sides
+        many = len(units)
+        _, ends, data = units.buffers()
+        ends = np.frombuffer(ends, np.int64)[: many + 1]
+        raw, cuts, size = data.to_pybytes(), ends.tolist(), np.diff(ends) + 1
+        texts = [raw[i:j].decode() for i, j in zip(cuts, cuts[1:])]
+        spelled = np.full(size.sum(), 0x20, dtype=np.uint8)
+        spelled[np.arange(len(spelled) - many) + np.repeat(np.arange(1, many + 1), size - 1)] = np.frombuffer(raw, np.uint8)[: ends[-1]]
+
+        encode = pair.first.encode_ordinary
+        self.valid, sides = size > 1, []
+        for ids, names in (([encode(" " + t) for t in texts], pair.first_bytes), (pair.second.encode(texts, num_threads=1), pair.second_bytes)):
+            tokens = np.fromiter(map(len, ids), np.int64, many)
+            flat = np.fromiter(itertools.chain.from_iterable(ids), np.int64, tokens.sum())
+            unit = np.repeat(np.arange(many), tokens)
+            self.valid &= self._given_back(flat, unit, names, spelled, size)
+            sides.append((flat, unit, names))
+        starts = np.cumsum(np.where(self.valid, size, 0))
+        (a, unit_a, start_a, end_a), (b, unit_b, start_b, end_b) = (self._ranges(*side) for side in sides)
+        assert not many or starts[-1] == (end_a[-1] if len(a) else 0)
+        self.tokens_a, self.tokens_b = np.bincount(unit_a, minlength=many), np.bincount(unit_b, minlength=many)
 
         side = np.repeat([0, 1], [len(a), len(b)])
         start, end = np.concatenate([start_a, start_b]), np.concatenate([end_a, end_b])
@@ -96,80 +133,81 @@ class Alignment:
 
         # within groups: the second's tokens from the first one that ends after a token's start to the last that starts before its end
         low, high = np.searchsorted(end_b, start_a, side="right"), np.searchsorted(start_b, end_a, side="left")
-        many = high - low
-        other = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        self.pairs = b[other] << 32 | np.repeat(a, many)
-
-        unit_a = np.repeat(np.arange(len(units)), self.tokens_a)
-        self.links = np.bincount(unit_a, many, len(units)).astype(np.int64)
+        linked = high - low
+        other = np.repeat(low - np.cumsum(linked) + linked, linked) + np.arange(linked.sum())
+        self.pairs = b[other] << 32 | np.repeat(a, linked)
+        self.links = np.bincount(unit_a, linked, many).astype(np.int64)
         first_of_group = np.flatnonzero(np.diff(group[: len(a)], prepend=-1))
-        self.groups = np.bincount(unit_a[first_of_group], minlength=len(units))
-        self.written = self._write(units, a, b, group, side)
+        self.groups = np.bincount(unit_a[first_of_group], minlength=many)
+        self._tokens = np.concatenate([a, b]), group, side
 
-    def _write(self, units, a, b, group, side) -> list[str]:
-        """The groups of each unit: the first's ids, a bar, the second's; commas between ids, semicolons between groups."""
+    def _given_back(self, ids, unit, names, spelled, size):
+        """Whether the bytes of each unit's tokens are those of the unit."""
         import numpy as np
+        import pyarrow as pa
 
-        order = np.lexsort((side, group))
-        ids, group, side = np.concatenate([a, b])[order], group[order], side[order]
-        marks = np.where(group[1:] != group[:-1], ";", np.where(side[1:] != side[:-1], "|", ",")).tolist() + [""]
-        text = [f"{i}{m}" for i, m in zip(ids.tolist(), marks)]
-        stops = np.cumsum(self.tokens_a + self.tokens_b).tolist()
-        return ["".join(text[i:j]).removesuffix(";") for i, j in zip([0, *stops], stops)]
+        lengths = np.diff(np.frombuffer(names.buffers()[1], np.int64)[: len(names) + 1])
+        good = np.bincount(unit, lengths[ids], len(size)) == size
+        data = names.take(pa.array(ids[good[unit]])).buffers()[2]
+        want = spelled[np.repeat(good, size)]
+        wrong = np.flatnonzero(np.frombuffer(data, np.uint8)[: len(want)] != want) if len(want) else []
+        good[np.repeat(np.flatnonzero(good), size[good])[wrong]] = False
+        return good
+
+    def _ranges(self, ids, unit, names):
+        """Ids of valid units with their units and byte ranges, as if one unit followed the other."""
+        import numpy as np
 
+        lengths = np.diff(np.frombuffer(names.buffers()[1], np.int64)[: len(names) + 1])
+        kept = self.valid[unit]
+        ids, unit = ids[kept], unit[kept]
+        ends = np.cumsum(lengths[ids])
+        return ids, unit, ends - lengths[ids], ends
 
-class AlignedTexts:
-    """Aligns texts by their units and keeps what is known of each distinct unit."""
+    def by_text(self, column):
+        """The sum of a figure of the units over each text; 0 if one of its units isn't valid."""
+        import numpy as np
 
-    def __init__(self, pair: TokenizerPair, lookup=None):
-        self.pair, self.lookup = pair, lookup
-        self.clear()
+        return np.where(self.whole, np.add.reduceat(column[self.places], self.bounds), 0)
 
-    def clear(self) -> None:
+    @functools.cached_property
+    def whole(self):
+        """Whether all units of a text are valid."""
         import numpy as np
 
-        self.place: dict[str, int] = {}
-        self.kept = 0
-        self.written: list[str] = []
-        self.stats = np.zeros((0, 7), dtype=np.int64)  # invalid, tokens of both, groups, links, best links, sum of counts
-        self.pairs: list = []
+        return np.logical_and.reduceat(self.valid[self.places], self.bounds)
 
-    def add(self, texts: list[str]):
-        """Sums of the units' figures for each text, and the places of their units, one text after the other."""
+    def written(self):
+        """The groups of each text: the first's ids, a bar, the second's; commas between ids, semicolons between groups."""
         import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        units = [self.pair.units(t) for t in texts]
-        new = [u for u in dict.fromkeys(u for parts in units for u in parts) if u not in self.place]
-        if new:
-            found = Alignment(self.pair, new)
-            best, total = self.lookup(found.pairs, found.links) if self.lookup else (found.links * 0, found.links * 0)
-            rows = [~found.valid, found.tokens_a, found.tokens_b, found.groups, found.links, best, total]
-            self.stats = np.concatenate([self.stats, np.stack(rows, axis=1).astype(np.int64)])
-            if not self.lookup:
-                self.pairs.append((found.pairs, found.links))
-            for unit, text in zip(new, found.written):
-                self.place[unit] = len(self.place)
-                self.written.append(text)
-                self.kept += len(unit) + 1
-        sizes = np.array([len(parts) for parts in units])
-        places = np.fromiter((self.place[u] for parts in units for u in parts), np.int64, sizes.sum())
-        stats = np.add.reduceat(self.stats[places], np.cumsum(sizes) - sizes) if len(texts) else self.stats[:0]
-        stats[stats[:, 0] > 0, 1:] = 0
-        return stats, places, sizes
-
-
-def _slices(column) -> Iterator[tuple[int, list[str]]]:
-    """Neighbouring texts of an Arrow column, up to ``SLICE`` characters together, with the place of the first."""
-    first, texts, size = 0, [], 0
-    for i, value in enumerate(column):
-        text = value.as_py() or ""
-        if texts and size + len(text) > SLICE:
-            yield first, texts
-            first, texts, size = i, [], 0
-        texts.append(text)
-        size += len(text)
-    if texts:
-        yield first, texts
+        ids, group, side = self._tokens
+        order = np.lexsort((side, group))
+        ids, group, side = ids[order], group[order], side[order]
+        mark = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
+        ends = np.cumsum(self.tokens_a + self.tokens_b)
+        mark = np.concatenate([mark, [3]])[: len(ids)]
+        mark[ends[ends > 0] - 1] = 3
+        marks = pa.array([",", "|", ";", ""], pa.large_string()).take(pa.array(mark))
+        text = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), marks, pa.scalar("", pa.large_string()))
+        _, at, letters = text.buffers()
+        at = np.frombuffer(at, np.int64)[np.concatenate([[0], ends])] if len(ids) else np.zeros(len(ends) + 1, np.int64)
+        units = pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(at), letters])
+        bounds = pa.array(np.append(self.bounds, len(self.places)), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, units.take(pa.array(self.places))), pa.scalar(";", pa.large_string()))
+        return pc.if_else(pa.array(self.whole), joined, pa.scalar("", pa.large_string())).cast(pa.string())
+
+
+def _summed(keys, sizes):
+    """Distinct keys in order, and the sum of their sizes."""
+    import numpy as np
+
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(sizes[order], first) if len(first) else first
 
 
 def linked_pairs(df: DataFrame, text: str, vocabulary: bytes, model: bytes) -> DataFrame:
@@ -182,31 +220,19 @@ def linked_pairs(df: DataFrame, text: str, vocabulary: bytes, model: bytes) -> D
         import numpy as np
         import pyarrow as pa
 
-        aligned = AlignedTexts(tokenizer_pair(vocabulary, model))
-        times = np.zeros(0, dtype=np.int64)
-
-        def counted():
-            pairs = np.concatenate([p for p, _ in aligned.pairs])
-            links = np.concatenate([n for _, n in aligned.pairs])
-            weight = np.repeat(times, links)
-            order = np.argsort(pairs, kind="stable")
-            pairs, weight = pairs[order], weight[order]
-            first = np.flatnonzero(np.diff(pairs, prepend=-1))
-            total = np.add.reduceat(weight, first) if len(first) else first
-            return pa.RecordBatch.from_arrays([pa.array(pairs[first]), pa.array(total.astype(np.int64))], names=["pair", "n"])
-
+        pair, none = tokenizer_pair(vocabulary, model), np.zeros(0, dtype=np.int64)
+        pairs, times = none, none
         for batch in batches:
-            for _, texts in _slices(batch.column(0)):
-                stats, places, sizes = aligned.add(texts)
-                good = np.repeat(stats[:, 0] == 0, sizes)
-                times = np.concatenate([times, np.zeros(len(aligned.place) - len(times), dtype=np.int64)])
-                times += np.bincount(places[good], minlength=len(times))
-                if aligned.kept > KEPT:
-                    yield counted()
-                    aligned.clear()
-                    times = times[:0]
-        if aligned.pairs:
-            yield counted()
+            for _, data, offsets in text_slices(batch.column(0), SLICE):
+                found = Alignment(pair, data, offsets)
+                whole = np.repeat(found.whole, np.diff(found.bounds, append=len(found.places)))
+                seen = np.bincount(found.places[whole], minlength=len(found.links))
+                pairs = np.concatenate([pairs, found.pairs])
+                pairs, times = _summed(pairs, np.concatenate([times, np.repeat(seen, found.links)]))
+                if len(pairs) > COUNTED:
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
+                    pairs, times = none, none
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
 
     pairs = df.select(F.col(text).alias("text")).where("text != ''").mapInArrow(run, "pair bigint, n bigint")
     pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where("n > 0")
@@ -262,22 +288,16 @@ def align_tokenizers(df: DataFrame, key: str, text: str, vocabulary: bytes, mode
                 sums = [np.concatenate([[0], np.cumsum(np.where(here, x[at], 0))]) for x in (best.astype(np.int64), counts)]
                 return tuple(s[ends] - s[ends - links] for s in sums)
 
-            aligned = AlignedTexts(tokenizer_pair(vocabulary, model), lookup)
+            pair = tokenizer_pair(vocabulary, model)
             for batch in batches:
-                for first, texts in _slices(batch.column(2)):
-                    stats, places, sizes = aligned.add(texts)
-                    written, ends = aligned.written, np.cumsum(sizes).tolist()
-                    groups = [
-                        ";".join([written[i] for i in places[start:end].tolist()]) if n else ""
-                        for start, end, n in zip([0, *ends], ends, stats[:, 1].tolist())
-                    ]
-                    rows = batch.slice(first, len(texts))
+                for first, data, offsets in text_slices(batch.column(2), SLICE):
+                    found = Alignment(pair, data, offsets)
+                    columns = [found.tokens_a, found.tokens_b, found.groups, found.links, *lookup(found.pairs, found.links)]
+                    rows = batch.slice(first, len(offsets) - 1)
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column(0), rows.column(1), *[pa.array(stats[:, c]) for c in range(1, 7)], pa.array(groups, pa.string())],
+                        [rows.column(0), rows.column(1), *[pa.array(found.by_text(c)) for c in columns], found.written()],
                         names=["key", "text_hash", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
                     )
-                    if aligned.kept > KEPT:
-                        aligned.clear()
 
         figures = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint"
         return rows.mapInArrow(run, f"key {kind}, text_hash bigint, {figures}, groups string")
