@@ -1,5 +1,6 @@
 """Token ids, counts and packing against the tokenizer libraries themselves."""
 
+import random
 
 import numpy as np
 import pytest
@@ -47,6 +48,24 @@ def test_any_chunk_gives_the_same_count(vocabulary, expected, chunk, overlap):
     assert [counter.count_bytes((t or "").encode()) for t in TEXTS] == [len(e) for e in expected]
 
 
+@pytest.mark.parametrize("unit", ["漢字かな交じり文", "漢字かな，交じり文。", "ab1.c", "aeiou", "x<|endoftext|>y"])
+def test_long_texts_without_spaces_take_linear_work(vocabulary, unit):
+    counter, text = TokenCounter(vocabulary), unit * 60_000
+    encode, encoded = counter.encode, []
+    counter.encode = lambda part: encoded.append(len(part)) or encode(part)
+    assert counter.count(text) == len(encode(text))
+    assert sum(encoded) < 8 * len(text)
+
+
+def test_random_texts_join_at_the_right_places(vocabulary):
+    rng, counter = random.Random(4), TokenCounter(vocabulary, 64, 16)
+    # made up for the test: pieces that the pre-tokenizer treats in different ways
+    parts = ["<|endoftext|>", "don't", "'ll", " ", "  ", "\n", "漢字", "é", "1", "22", ".", "...", "\x1c", "\u3000", "a", "Word", "\u0301", "\U0001f600"]
+    for _ in range(500):
+        text = "".join(rng.choices(parts, k=rng.randrange(20, 200)))
+        assert counter.count_bytes(text.encode()) == len(counter.encode(text))
+
+
 def test_round_trip_equals_tiktoken(documents):
     ranks = read_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
