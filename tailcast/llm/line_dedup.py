@@ -10,7 +10,7 @@ backwards from every line, which together cover a repeated passage to its ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailcast.plans.common import cut_lineage
@@ -23,8 +23,8 @@ BLANKS = "\t\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u200
 def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
     """The shortest runs of at least ``min_words`` words that start or end at each line.
 
-    Columns: ``id``, ``text_hash``, ``fingerprint`` (smallest line hash) and ``at`` (its line), ``run`` (hash
-    of all lines), ``first`` and ``last`` line. Blank lines count for nothing; lines are compared without
+    Columns: ``id``, ``text_hash``, ``fingerprint`` (smallest line hash) and ``at`` (its line), ``run`` (two hashes
+    of all lines, which together don't match by chance), ``first`` and ``last`` line. Blank lines count for nothing; lines are compared without
     outer white space, and any run of white space parts two words.
     """
     lines = df.where(F.col(text).isNotNull()).select(
@@ -35,7 +35,7 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
     odd = F.contains(bare, F.lit("  ")) | bare.rlike(r"[^ -~\u00a1-\u167f\u3001-\ud7ff]")
     spaces = F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit("")))
     words = F.when(odd, F.regexp_count(bare, F.lit(f"[^{BLANKS}]+"))).otherwise(spaces + 1)
-    lines = lines.where(bare != "").select("id", "text_hash", "place", F.xxhash64(bare).alias("hash"), words.cast("bigint").alias("words"))
+    lines = lines.where(bare != "").select("id", "text_hash", "place", F.xxhash64(bare).alias("hash"), F.hash(bare).alias("check"), words.cast("bigint").alias("words"))
     lines = lines.repartition("id", "text_hash").distinct()  # repeated rows are one document; dealt out once for all that follows
     document = Window.partitionBy("id", "text_hash")
     lines = lines.withColumn("end", F.sum("words").over(document.orderBy("place")))
@@ -48,7 +48,7 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
             {
                 f"{side}_fingerprint": F.min("hash").over(frame),
                 f"{side}_at": F.min_by("place", "hash").over(frame),
-                f"{side}_hashes": F.collect_list("hash").over(frame),
+                f"{side}_hashes": F.collect_list(F.struct("hash", "check")).over(frame),
                 f"{side}_size": F.sum("words").over(frame),
                 f"{side}_first": F.min("place").over(frame),
                 f"{side}_last": F.max("place").over(frame),
@@ -57,14 +57,14 @@ def passage_runs(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS)
     names = ("fingerprint", "at", "hashes", "size", "first", "last")
     both = F.array(*[F.struct(*[F.col(f"{side}_{n}").alias(n) for n in names]) for side in ("ahead", "behind")])
     runs = lines.select("id", "text_hash", F.explode(both).alias("r")).select("id", "text_hash", "r.*").where(F.col("size") >= min_words)
-    return runs.select("id", "text_hash", "fingerprint", "at", F.xxhash64("hashes").alias("run"), "first", "last")
+    return runs.select("id", "text_hash", "fingerprint", "at", F.struct(F.xxhash64("hashes"), F.hash("hashes.check")).alias("run"), "first", "last")
 
 
 def repeated_lines(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of passages that occur earlier: ``id``, ``text_hash`` and their ``places`` from 0.
+    """Lines of passages that occur earlier: ``id``, ``text_hash`` and ``ranges`` of lines (``first`` and ``last``, from 0) in order.
 
     Earlier means in a document with a smaller key (null first), or further up
-    in the same one without overlap.
+    in the same one without overlap. Ranges neither overlap nor touch.
     """
     runs = cut_lineage(passage_runs(df, key, text, min_words))
     place = F.xxhash64("id", "text_hash", "at")
@@ -75,8 +75,26 @@ def repeated_lines(df: DataFrame, key: str, text: str, min_words: int = MIN_WORD
     origin = cut_lineage(origin.where("times > 1").drop("times"))
     same = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("text_hash") == F.col("origin.text_hash"))
     later = runs.join(origin, "run").where(~same | (F.col("first") > F.col("origin.last")))
-    places = later.select("id", "text_hash", F.explode(F.sequence("first", "last")).alias("place"))
-    return places.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
+
+    document = ["id", "text_hash"]
+    in_order = Window.partitionBy(*document).orderBy("first")
+    later = later.groupBy(*document, "first").agg(F.max("last").alias("last"))
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("fresh", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    later = later.withColumn("range", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranges = later.groupBy(*document, "range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return ranges.groupBy(*document).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges"))
+
+
+def _lines_between(text: Column, ranges: Column) -> Column:
+    """A text without the lines in ``ranges``, put together from the slices between them."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(ranges, lambda r: r["last"] + 1))
+    lines = F.split(text, "\n", -1)
+    stops = F.concat(F.transform(ranges, lambda r: r["first"]), F.array(F.lit(2**31 - 1)))
+    # as a field of a lambda's argument the text is split once, not once for each slice
+    whole = F.array(F.struct(lines.alias("lines"), starts.alias("starts"), stops.alias("stops")))
+    kept = F.transform(whole, lambda w: F.flatten(F.zip_with(w["starts"], w["stops"], lambda a, b: F.slice(w["lines"], a + 1, b - a))))
+    return F.array_join(kept[0], "\n")
 
 
 def drop_repeated_passages(df: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -90,10 +108,10 @@ def drop_repeated_passages(df: DataFrame, key: str, text: str, min_words: int =
     repeated = repeated_lines(df, key, text, min_words)
     rows = df.select(F.struct("*").alias("row"), F.xxhash64(text).alias("row_hash"))
     same = F.col("row")[key].eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")) & F.col("row")[text].isNotNull()
-    whole, lines = F.col("row")[text], F.split(F.col("row")[text], "\n", -1)
-    kept = F.array_join(F.filter(F.transform(lines, lambda x, i: F.when(~F.array_contains("places", i), x)), lambda x: x.isNotNull()), "\n")
+    whole = F.col("row")[text]
+    removed = F.aggregate("ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
     return rows.join(repeated, same, "left").select(
         "row",
-        F.when(F.col("places").isNull(), whole).otherwise(kept).alias("text"),
-        F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"),
+        F.when(F.col("ranges").isNull(), whole).otherwise(_lines_between(whole, F.col("ranges"))).alias("text"),
+        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
     )

@@ -50,6 +50,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def test_a_text_of_many_repeated_lines_is_cut_in_one_go(spark):
+    lines = [f"line {i} of a long list" for i in range(100_000)]
+    between = [x for i, x in enumerate(lines) for x in ([x, f"new {i}"] if i % 20 == 19 else [x])]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(between))], "id int, text string")
+    left = {r.id: (r.text, r.removed_lines) for r in drop_repeated_passages(table, "id", "text").select("row.id", "text", "removed_lines").collect()}
+    assert left == {1: ("\n".join(lines), 0), 2: ("\n".join(f"new {i}" for i in range(19, 100_000, 20)), 100_000)}
+
+
 def test_null_and_repeated_keys_keep_their_first_passage(spark):
     text = " ".join("abcdefghijkl")
     rows = [(None, text), (1, text), (1, text), (2, "new")]
