@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+#: Mean probability of being garbage from which a text has no language; clean texts stay far below it.
+GARBAGE = 0.8
 #: Bytes of a window, filter widths and filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
 #: Labelled documents of each language and windows of each document that training takes at most.
@@ -120,13 +122,28 @@ def fit(windows, labels, languages: list[str], seed: int = 0) -> LanguageModel:
     return LanguageModel(languages, weights[:3], weights[-2], weights[-1])
 
 
+def garbled(windows, seed: int = 1):
+    """Windows without language: the letters of each word of the given ones replaced by others, or all of a window by random signs."""
+    import numpy as np
+
+    rng, out = np.random.default_rng(seed), windows.copy()
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    signs = np.concatenate([letters, letters, np.frombuffer(b"0123456789+/", np.uint8)])  # as lower-cased encoded data
+    for i, alphabet in enumerate((letters, signs, signs[46:58])):
+        part = out[i::3]
+        replaced = part > (0x20 if i == 0 else 0)
+        part[replaced] = rng.choice(alphabet, int(replaced.sum()))
+    return out
+
+
 def train_languages(
-    df: DataFrame, key: str, text: str, language: str, documents: int = DOCUMENTS_PER_LANGUAGE
+    df: DataFrame, key: str, text: str, language: str, documents: int = DOCUMENTS_PER_LANGUAGE, garbage: bool = False
 ) -> LanguageModel:
     """Fit a model on at most ``documents`` documents of each language of ``df``.
 
     Which ones are taken depends on a hash of their key. Rows whose text or
-    language is null teach nothing; without any other row the model knows no language.
+    language is null teach nothing; without any other row the model knows no language. With
+    ``garbage`` it also learns random letters and encoded data, as the language ``und``.
     """
     import numpy as np
 
@@ -157,7 +174,12 @@ def train_languages(
         return LanguageModel([])
     languages = sorted({label for label, _ in found})
     windows = np.frombuffer(b"".join(w for _, w in found), np.uint8).reshape(-1, WINDOW)
-    return fit(windows, np.array([languages.index(label) for label, _ in found]), languages)
+    labels = np.array([languages.index(label) for label, _ in found])
+    if garbage:
+        noise = garbled(windows[::2])
+        windows, labels = np.concatenate([windows, noise]), np.concatenate([labels, np.full(len(noise), len(languages))])
+        languages = [*languages, UNKNOWN]
+    return fit(windows, labels, languages)
 
 
 def identify_language(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
@@ -165,7 +187,7 @@ def identify_language(df: DataFrame, text: str, model: LanguageModel) -> DataFra
 
     Returns ``row`` (the input row as a struct), ``language`` and ``score``, the mean
     probability of that language over the text's windows. A text that is null or has no letter is ``und`` with
-    score 0, as is every text if the model knows no language. Rows stay as they are and as many as they are.
+    score 0, as is every text if the model knows no language, and garbage if the model learned to tell it. Rows stay as they are and as many as they are.
     """
     parts = (model.languages, model.filters, model.output, model.bias)
 
@@ -190,7 +212,12 @@ def identify_language(df: DataFrame, text: str, model: LanguageModel) -> DataFra
                     mean = np.add.reduceat(p, np.cumsum(counts) - counts, axis=0)
                     mean /= mean.sum(axis=1, keepdims=True)
                     for g, m in zip(group, mean):
-                        names[g], scores[g] = net.languages[m.argmax()], min(1.0, m.max())
+                        if net.languages[-1] == UNKNOWN:
+                            *m, garbage = m
+                            if garbage >= GARBAGE:
+                                continue
+                        best = int(np.argmax(m))
+                        names[g], scores[g] = net.languages[best], min(1.0, m[best])
                     group, size = [], 0
                 if r is not None:
                     group.append(r)
