@@ -20,11 +20,12 @@ from tailcast.plans.common import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one or more languages that the labelled ones teach; texts that are null or have no letter go.
+    """Documents in one or more languages that the labelled ones teach.
 
-    The score doesn't count here: it is a mean over the text, which is low for a clean text in several languages.
+    Random letters and encoded data go, as do texts that are null or have no letter. The score doesn't count here: it is a
+    mean over the text, which is low for a clean text in several languages.
     """
-    model = train_languages(docs, "doc_id", "text", "lang")
+    model = train_languages(docs, "doc_id", "text", "lang", garbage=True)
     found = identify_language(docs, "text", model)
     return found.where(F.col("language") != UNKNOWN).select("row.*")
 
