@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
 )
-from pyspark.ml.feature import Imputer, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel
@@ -47,12 +47,14 @@ def parallel(fns: Sequence[Callable[[], object]], workers: int = 8) -> list:
 # ------------------------------------------------------------------ preparation
 
 
-def prep_pipeline(numeric: Sequence[str], categories: Sequence[str], onehot: Sequence[str] = ()) -> Pipeline:
+def prep_pipeline(
+    numeric: Sequence[str], categories: Sequence[str], onehot: Sequence[str] = (), linear_categories: Sequence[str] = ()
+) -> Pipeline:
     """Median filling, category indexing and two feature vectors.
 
     ``tree_features``: filled numeric columns and category codes in sorted
-    level order (trees need no scaling). ``lin_features``: filled numeric and one-hot columns,
-    centred and scaled (linear models). Category levels are learned on the
+    level order (trees need no scaling). ``lin_features``: filled numeric and one-hot columns, and a
+    column for each level of ``linear_categories`` (some of ``categories``), centred and scaled (linear models). Category levels are learned on the
     fitting rows; NULL and unseen levels share one extra index.
     """
     numeric = list(numeric)
@@ -76,7 +78,10 @@ def prep_pipeline(numeric: Sequence[str], categories: Sequence[str], onehot: Seq
     filled = [f"{c}__f" for c in numeric]
     stages.append(Imputer(inputCols=[f"{c}__num" for c in numeric], outputCols=filled, strategy="median"))
     stages.append(VectorAssembler(inputCols=filled + [f"{c}__code" for c in cats], outputCol="tree_features"))
-    stages.append(VectorAssembler(inputCols=filled + [f"{c}__oh" for c in onehot], outputCol="_lin_raw"))
+    levels = [f"{c}__levels" for c in linear_categories]
+    if levels:
+        stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in linear_categories], outputCols=levels, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=filled + [f"{c}__oh" for c in onehot] + levels, outputCol="_lin_raw"))
     stages.append(StandardScaler(inputCol="_lin_raw", outputCol="lin_features", withMean=True, withStd=True))
     return Pipeline(stages=stages)
 

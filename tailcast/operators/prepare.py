@@ -15,6 +15,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailcast.operators.quantiles import exact_quantiles
+from tailcast.plans.common import cut_lineage
 from tailcast.functions.exprs import floor_at, key_hash, log_target, safe_label
 from tailcast.operators.joins import null_safe_join
 
@@ -106,8 +108,7 @@ class Medians:
 
     @staticmethod
     def fit(df: DataFrame, cols: Sequence[str]) -> "Medians":
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-        return Medians({c: row[f"m{i}"] for i, c in enumerate(cols)})
+        return Medians({c: m for c, (m,) in exact_quantiles(cut_lineage(df.select(*cols)), cols, [0.5]).items()})
 
     def transform(self, df: DataFrame, cast_double: bool = True) -> DataFrame:
         out = {}

@@ -14,7 +14,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tailcast.sources import schema as S
 from tailcast.sources.tables import read_stores
 
 OUTPUT_DIR_CONF = "spark.tailcast.outputDir"
@@ -83,6 +85,12 @@ def stores(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
+def stores_in_range(spark: SparkSession, table_dir: str, low: float, high: float, *cols: str) -> DataFrame:
+    """The clean stores with ``low < amount < high``, filtered before copies are removed, so that the filter reaches the files."""
+    amount = F.col(S.AMOUNT)
+    return read_stores(spark, table_dir, keep=(amount > F.lit(low)) & (amount < F.lit(high))).select(*cols)
+
+
 # DuckDB form of the clean store table, shared by the reference SQL below:
 # one row per KEY (repeats are identical) and NaN read as NULL.
 STORES_CTE = """

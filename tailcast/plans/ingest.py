@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailcast.operators.quantiles import exact_quantiles
 from tailcast.functions.bands import band_label
-from tailcast.plans.common import STORES_CTE, run_folder, stores
+from tailcast.plans.common import STORES_CTE, cut_lineage, run_folder, stores
 from tailcast.sources import schema as S
 from tailcast.sources.files import write_partitioned
 from tailcast.sources.tables import REQUIRED_STORE_COLUMNS, clean_stores, read_band_scheme, table_path
@@ -54,7 +55,6 @@ def band_partitioned_export(spark: SparkSession, table_dir: str) -> DataFrame:
     )
     path = os.path.join(run_folder(spark, "band_partitioned_export"), "stores_by_band")
     write_partitioned(df, path, ["band"])
-    write_partitioned(df, path, ["band"])
     back = spark.read.schema("KEY string, amount double, band string").parquet(path)
     return back.select(S.KEY, "band", "amount")
 
@@ -76,13 +76,13 @@ def feature_drift_monitor(spark: SparkSession, table_dir: str, baseline_year: in
     Baseline deciles give ten bins per feature (model-sized edges); monthly
     bin shares are compared with the baseline shares after flooring both.
     """
-    df = stores(spark, table_dir, S.KEY, S.OBSERVED_AT, *DRIFT_FEATURES)
+    df = cut_lineage(stores(spark, table_dir, S.KEY, S.OBSERVED_AT, *DRIFT_FEATURES))
     pairs = ", ".join(f"'{c}', {c}" for c in DRIFT_FEATURES)
     long = df.selectExpr(f"{S.OBSERVED_AT}", f"stack({len(DRIFT_FEATURES)}, {pairs}) AS (feature, value)").filter(
         F.col("value").isNotNull())
     long = long.withColumn("month", F.to_date(F.date_trunc("month", S.OBSERVED_AT)))
-    base = long.filter(F.year(S.OBSERVED_AT) == baseline_year)
-    edges = {r["feature"]: list(r["e"]) for r in base.groupBy("feature").agg(F.percentile("value", DECILES).alias("e")).collect()}
+    found = exact_quantiles(df.filter(F.year(S.OBSERVED_AT) == baseline_year), DRIFT_FEATURES, DECILES)
+    edges = {feature: e for feature, e in found.items() if e[0] is not None}
     b = None
     for feat, e in edges.items():
         cond = F.col("feature") == feat

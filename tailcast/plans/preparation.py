@@ -15,7 +15,7 @@ from tailcast.functions.bands import assign_band
 from tailcast.functions.exprs import hash_fold, safe_label
 from tailcast.operators import prepare as PR
 from tailcast.operators.joins import complete_groups, min_support_filter
-from tailcast.plans.common import STORES_CTE, run_folder, stores, write_reports
+from tailcast.plans.common import STORES_CTE, run_folder, stores, stores_in_range, write_reports
 from tailcast.sources import schema as S
 from tailcast.sources.tables import read_band_scheme, read_prospects
 
@@ -159,7 +159,7 @@ FROM a
 
 def _class3_rows(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     bands = read_band_scheme(spark, table_dir, "class3")
-    df = PR.range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, *cols), S.AMOUNT, 20, 1000)
+    df = stores_in_range(spark, table_dir, 20, 1000, S.KEY, S.AMOUNT, *cols)
     return assign_band(df, S.AMOUNT, bands, label="label", ordinal="label_ordinal")
 
 
@@ -181,7 +181,7 @@ FROM c
 
 def min_support_cuisines(spark: SparkSession, table_dir: str, min_count: int = 50) -> DataFrame:
     """Clustering-range stores whose fine cuisine has at least ``min_count`` such stores."""
-    df = PR.range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, S.CUISINE), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, S.CUISINE)
     df = df.filter(F.col(S.CUISINE).isNotNull())
     out = min_support_filter(df, S.CUISINE, min_count, "cuisine_rows")
     return out.select(S.KEY, S.CUISINE, F.col("cuisine_rows").cast("bigint"))
@@ -198,9 +198,7 @@ FROM r JOIN c USING (CUISINE_CAT_origin) WHERE c.cuisine_rows >= 50
 
 def complete_cuisine_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per fine cuisine in the clustering range: rows, incomplete rows and whether it is kept."""
-    df = PR.range_filter(
-        stores(spark, table_dir, S.KEY, S.AMOUNT, S.CUISINE, "AVG_MONTHLY_POPULATION", "NUM_SEATS"), S.AMOUNT, 20, 600
-    )
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, S.CUISINE, "AVG_MONTHLY_POPULATION", "NUM_SEATS")
     out = complete_groups(df, S.CUISINE, ["AVG_MONTHLY_POPULATION", "NUM_SEATS"], 10)
     return out.select(S.CUISINE, F.col("rows").cast("bigint"), "incomplete", "kept")
 
@@ -255,7 +253,7 @@ FROM stores s LEFT JOIN g ON s.CUISINE_CAT_origin = g.CUISINE_CAT_origin
 
 def partial_pooling_slopes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-cuisine line of amount on seats shrunk toward the all-store line by n / (n + 200)."""
-    df = PR.range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, "NUM_SEATS", S.CUISINE), S.AMOUNT, 20, 1000)
+    df = stores_in_range(spark, table_dir, 20, 1000, S.KEY, S.AMOUNT, "NUM_SEATS", S.CUISINE)
     df = df.filter(F.col("NUM_SEATS").isNotNull() & F.col(S.CUISINE).isNotNull())
     return PR.partial_pooling(df, S.CUISINE, "NUM_SEATS", S.AMOUNT, 200.0)
 

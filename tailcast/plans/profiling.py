@@ -16,7 +16,7 @@ from tailcast.functions.bands import assign_band, band_label
 from tailcast.functions.exprs import floor_at
 from tailcast.operators import profile as P
 from tailcast.operators.prepare import range_filter
-from tailcast.plans.common import STORES_CTE, run_folder, stores, write_reports
+from tailcast.plans.common import STORES_CTE, run_folder, stores, stores_in_range, write_reports
 from tailcast.sources import schema as S
 from tailcast.sources.tables import read_band_scheme
 
@@ -164,7 +164,7 @@ def numeric_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def cuisine_amount_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Amount statistics per fine cuisine in (20, 600), cuisines with >= 30 stores there."""
-    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, S.CUISINE), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, S.CUISINE)
     df = df.filter(F.col(S.CUISINE).isNotNull())
     return P.category_profile(df, S.AMOUNT, S.CUISINE, 30).withColumn("n", F.col("n").cast("bigint"))
 
@@ -183,7 +183,7 @@ HAVING count(target_amount_tableau) >= 30
 
 def amount_histogram_by_category(spark: SparkSession, table_dir: str) -> DataFrame:
     """Thirty equal-width amount bins per coarse cuisine over its own range."""
-    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, S.CUISINE_GROUP), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, S.CUISINE_GROUP)
     df = df.filter(F.col(S.CUISINE_GROUP).isNotNull())
     return P.histogram(df, S.AMOUNT, S.CUISINE_GROUP, 30).withColumn("count", F.col("count").cast("bigint"))
 
@@ -207,7 +207,7 @@ FROM b GROUP BY CUISINE_CAT, bin, lo, w, n
 
 def amount_box_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Box statistics of the amount per coarse cuisine (NULL cuisine is its own group)."""
-    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, S.CUISINE_GROUP), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, S.CUISINE_GROUP)
     out = P.box_stats(df, S.AMOUNT, S.CUISINE_GROUP)
     return out.select(
         S.CUISINE_GROUP, F.col("n").cast("bigint"), "mean", "median", "sd", "min", "max",
@@ -236,7 +236,7 @@ GROUP BY q.CUISINE_CAT, n, mean, median, sd, min, max, q1, q3
 
 def seats_amount_scatter_grid(spark: SparkSession, table_dir: str) -> DataFrame:
     """Row counts on a shared 20 x 20 grid of seats against amount, per coarse cuisine and 'ALL'."""
-    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, "NUM_SEATS", S.CUISINE_GROUP), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, S.AMOUNT, "NUM_SEATS", S.CUISINE_GROUP)
     df = df.filter(F.col("NUM_SEATS").isNotNull())
     r = df.agg(
         F.min("NUM_SEATS").alias("x0"), F.max("NUM_SEATS").alias("x1"),
@@ -266,7 +266,7 @@ def clustering_range_correlations(spark: SparkSession, table_dir: str) -> DataFr
     from tailcast.operators.correlate import correlation_matrix
 
     cols = S.CLUSTERING_RANGE_VARIABLES
-    df = range_filter(stores(spark, table_dir, S.KEY, *cols), S.AMOUNT, 20, 600)
+    df = stores_in_range(spark, table_dir, 20, 600, S.KEY, *cols)
     return correlation_matrix(df, cols)
 
 
@@ -453,7 +453,7 @@ def _write_by(spark: SparkSession, job: str, tables: dict[str, DataFrame], by: s
 
 def _rank4_rows(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
     bands = read_band_scheme(spark, table_dir, "rank4")
-    df = range_filter(stores(spark, table_dir, S.KEY, S.AMOUNT, *cols), S.AMOUNT, 20, 1000)
+    df = stores_in_range(spark, table_dir, 20, 1000, S.KEY, S.AMOUNT, *cols)
     return assign_band(df, S.AMOUNT, bands)
 
 

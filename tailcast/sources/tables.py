@@ -28,7 +28,7 @@ REQUIRED_STORE_COLUMNS = [
     S.AREA,
     S.CHAIN,
     S.OBSERVED_AT,
-    *S.CORE_FEATURES,
+    *S.CLASSIFICATION_FEATURES,
 ]
 
 
@@ -75,14 +75,19 @@ def read_stores(
     table_dir: str,
     table: str = "restaurants",
     required: Iterable[str] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """The clean store table: one row per KEY, NaN read as NULL."""
+    """The clean store table: one row per KEY, NaN read as NULL.
+
+    ``keep`` filters the rows as stored. As rows with one KEY are copies, it keeps all of them or none; it must fail for NaN.
+    """
     raw = spark.read.parquet(table_path(table_dir, table))
     if required is None:
         required = REQUIRED_STORE_COLUMNS if table == "restaurants" else [
             c for c in REQUIRED_STORE_COLUMNS if c not in (S.AMOUNT, S.AVG_AMOUNT)
         ]
-    return clean_stores(raw, required)
+    require_columns(raw, required, "store table")
+    return clean_stores(raw if keep is None else raw.filter(keep))
 
 
 def read_prospects(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from conftest import table_dir
 from pyspark.sql import functions as F
 
 from tailcast.functions.bands import RANK4, band_label
@@ -14,6 +15,7 @@ from tailcast.operators import profile as P
 from tailcast.operators import scores as SC
 from tailcast.operators.correlate import target_correlation
 from tailcast.operators.joins import complete_groups_filter, min_support_filter
+from tailcast.plans.common import stores_in_range
 
 
 def test_rank4_edges_and_strict_range(spark):
@@ -153,3 +155,9 @@ def test_stratified_split_quota_is_exact_for_multiples_of_five(spark):
     assert per == {"a": 7, "b": 7}
     again = {r.KEY for r in PR.stratified_split(df.repartition(3), "KEY", "label", 0.2, 42).filter("is_test").collect()}
     assert again == {r.KEY for r in out.filter("is_test").collect()}
+
+
+def test_the_amount_range_reaches_the_files(spark):
+    found = stores_in_range(spark, table_dir("sf0.001"), 20, 600, "KEY", "target_amount_tableau")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(target_amount_tableau,20.0), LessThan(target" in plan

@@ -7,7 +7,7 @@ import pytest
 from conftest import table_dir
 from pyspark.ml.linalg import Vectors
 
-from tailcast.operators.models import TweedieRegression
+from tailcast.operators.models import TweedieRegression, expert_estimators, prep_pipeline
 from tailcast.operators.scores import gate_quality
 from tailcast.plans.ensemble import tier_gate_quality_report
 from tailcast.plans.stacking import unseen_store_fold_average
@@ -64,3 +64,17 @@ def test_tweedie_regression_reaches_the_optimum_despite_huge_targets(spark):
         for move in (-0.01, 0.01):
             other = found + move * (np.arange(4) == i)
             assert loss(other[:3], other[3]) > least
+
+
+def test_linear_experts_see_the_fine_cuisine(spark):
+    # made up for the test: sales depend on nothing but the fine cuisine
+    rows = [("noodles", f"fine{i % 4}", 10.0, float(20 * 3 ** (i % 4))) for i in range(400)]
+    df = spark.createDataFrame(rows, "coarse string, fine string, seats double, amount double")
+    df = df.selectExpr("*", "ln(1 + amount) AS _t_log", "amount AS _t_pois")
+    experts = expert_estimators(n_rows=400)
+    for names in ([], ["fine"]):
+        prepared = prep_pipeline(["seats"], ["coarse", "fine"], [], names).fit(df).transform(df)
+        for expert in ("ridge", "tweedie"):
+            found = experts[expert][0].fit(prepared).transform(prepared).groupBy("fine").agg({"prediction": "avg"}).collect()
+            means = [r[1] for r in sorted(found)]
+            assert (means == sorted(means) and means[3] - means[0] > 0.3) if names else np.ptp(means) < 1e-6
