@@ -30,6 +30,8 @@ UNKNOWN = "und"
 SLICE = 1 << 22
 #: Suffixes sorted together, at most, unless one beginning holds more.
 ROUTE_SUFFIXES = 1 << 20
+#: Bits of the table that tells rare words from others.
+WORD_BITS = 1 << 23
 #: Parts of up to so many pointers are sorted outright, all together.
 SMALL = 1 << 12
 
@@ -71,11 +73,19 @@ class Pieces:
             out[: len(out) - by] = np.where(here[by:] == here[: len(here) - by], self.ids[by:], 0)
         return out
 
-    def suffixes(self):
-        """Distinct suffixes (language and up to ``LONGEST`` words, 0 past the end of the piece), and their counts."""
+    def suffixes(self, often):
+        """Distinct suffixes of two words or more, up to the first word that isn't marked in ``often`` (by name), and their counts.
+
+        Columns are the language and ``LONGEST`` words, 0 past the end.
+        """
         import numpy as np
 
-        columns = [self.langs, *(self.ahead(d) for d in range(LONGEST))]
+        columns, going = [self.langs], np.ones(len(self.ids), dtype=bool)
+        for d in range(LONGEST):
+            going &= often[word := self.ahead(d)]
+            columns.append(np.where(going, word, 0))
+        longer = columns[2] > 0
+        columns = [c[longer] for c in columns]
         packed = _packed(columns)
         order = np.lexsort(packed[::-1])
         first = np.flatnonzero(_changes([k[order] for k in packed]))
@@ -162,7 +172,7 @@ def frequent_prefixes(rows, counts, least: int, done: int = 0) -> Iterator[tuple
 def _leading(rows: DataFrame, share: int) -> DataFrame:
     """Counts of all words, and of the first two and three words that start over one in ``share`` suffixes of a slice.
 
-    The latter have no language, and a hash of language and words as their ``phrase``.
+    ``hash`` is that of the word, for several words that of language and words, which take its place.
     """
 
     def run(batches: Iterator) -> Iterator:
@@ -176,9 +186,9 @@ def _leading(rows: DataFrame, share: int) -> DataFrame:
                 key, same, size = np.unique(found.langs << 32 | found.ids, return_inverse=True, return_counts=True)
                 lang = pc.utf8_slice_codeunits(_strings(found.names.take(pa.array(key >> 32))), 1)
                 word = _strings(found.names.take(pa.array(key & 0xFFFFFFFF)))
-                yield pa.RecordBatch.from_arrays(
-                    [lang, word, pa.array(np.ones(len(key)), pa.int32()), pa.array(size, pa.int64())], names=["lang", "phrase", "words", "n"]
-                )
+                hashes = pa.array(found.hashes[key & 0xFFFFFFFF].view(np.int64))
+                columns = [lang, word, hashes, pa.array(np.ones(len(key)), pa.int32()), pa.array(size, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "hash", "words", "n"])
                 at = np.arange(len(same))
                 mixed = _mixed(found.hashes[found.langs], found.hashes[found.ids])
                 for words in (2, 3):
@@ -190,16 +200,33 @@ def _leading(rows: DataFrame, share: int) -> DataFrame:
                     many = size * share > len(found.ids)
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.nulls(int(many.sum()), pa.string()), pa.array(key[many]).cast(pa.string()),
+                            *[pa.nulls(int(many.sum()), pa.string())] * 2, pa.array(key[many].view(np.int64)),
                             pa.array(np.full(many.sum(), words), pa.int32()), pa.array(size[many], pa.int64()),
                         ],
-                        names=["lang", "phrase", "words", "n"],
+                        names=["lang", "phrase", "hash", "words", "n"],
                     )
 
-    return rows.mapInArrow(run, _SCHEMA).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    found = rows.mapInArrow(run, "lang string, phrase string, hash bigint, words int, n bigint")
+    return found.groupBy("lang", "phrase", "hash", "words").agg(F.sum("n").alias("n"))
+
+
+def _frequent_words(leading: DataFrame, least: int) -> bytes:
+    """A bit for each place of a word's hash, set if some word there occurs ``least`` times; of a fixed size.
+
+    No phrase with a rare word is frequent. A rare word that shares its place with another is only kept in vain.
+    """
+    import numpy as np
+
+    bit = F.col("hash").bitwiseAND(WORD_BITS - 1) + 1
+    words = leading.where((F.col("words") == 1) & (F.col("n") >= least))
+    parts = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros((WORD_BITS // 32768, 4096), dtype=np.uint8)
+    for row in parts.collect():
+        table[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.tobytes()
 
 
-def _routed(rows: DataFrame, routes: int, heavy: list[int]) -> DataFrame:
+def _routed(rows: DataFrame, routes: int, heavy: list[int], frequent: bytes) -> DataFrame:
     """Suffixes of two words or more by route, packed: their distinct names (``letters`` and where each ``ends``),
     ``places`` among these, and ``counts``.
 
@@ -210,17 +237,18 @@ def _routed(rows: DataFrame, routes: int, heavy: list[int]) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        often = np.array(sorted(heavy), dtype=np.uint64)
+        many = np.array(sorted(heavy), dtype=np.int64).view(np.uint64)
+        marked = np.unpackbits(np.frombuffer(frequent, np.uint8), bitorder="little").astype(bool)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1), SLICE):
                 found = Pieces(data, offsets, batch.column(0).slice(first, len(offsets) - 1).to_pylist())
-                suffixes, counts = found.suffixes()
-                longer = suffixes[:, 2] > 0
-                suffixes, counts = suffixes[longer], counts[longer]
+                often = marked[found.hashes & np.uint64(WORD_BITS - 1)]
+                often[0] = False
+                suffixes, counts = found.suffixes(often)
                 mixed = _mixed(found.hashes[suffixes[:, 0]], found.hashes[suffixes[:, 1]])
                 mixed, known = _mixed(mixed, found.hashes[suffixes[:, 2]]), np.full(len(suffixes), 2)
                 for words in (3, 4):
-                    more = np.flatnonzero((known == words - 1) & np.isin(mixed, often))
+                    more = np.flatnonzero((known == words - 1) & np.isin(mixed, many))
                     mixed[more] = _mixed(mixed[more], found.hashes[suffixes[more, words]])
                     known[more] = words
                 route = (mixed >> np.uint64(33)).astype(np.int64) % routes * (LONGEST + 1) + known
@@ -297,10 +325,10 @@ def phrase_counts(df: DataFrame, text: str, lang: str, least: int = MIN_COUNT) -
     leading = cut_lineage(_leading(rows, 8 * partitions))
     total = leading.where("words = 1").agg(F.sum("n")).first()[0] or 0
     routes = max(4 * partitions, -(-total // ROUTE_SUFFIXES))
-    heavy = leading.where((F.col("words") > 1) & (F.col("n") * 8 * partitions > total)).select("phrase").collect()  # at most 8 for each partition and length
-    parts = _counted(_routed(rows, routes, [int(r.phrase) for r in heavy]), least)
+    heavy = leading.where((F.col("words") > 1) & (F.col("n") * 8 * partitions > total)).select("hash").collect()  # at most 8 for each partition and length
+    parts = _counted(_routed(rows, routes, [r["hash"] for r in heavy], _frequent_words(leading, least)), least)
     longer = parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return cut_lineage(leading.where("words = 1").unionByName(longer))
+    return cut_lineage(leading.where("words = 1").drop("hash").unionByName(longer))
 
 
 def _sub_phrases(phrase: Column, size: Column) -> Column:
