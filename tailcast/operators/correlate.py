@@ -48,12 +48,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
 
 
 def target_correlation(
-    df: DataFrame, target: str, cols: Sequence[str], by: Sequence[str] = (), min_rows: int = 11
+    df: DataFrame, target: str, cols: Sequence[str], by: Sequence[str] = (), min_rows: int = 11, min_pairs: int = 0
 ) -> DataFrame:
     """Each variable's correlation with the target per group, as long rows.
 
     ``d`` correlations, not a ``d x d`` matrix. A cell with fewer than
-    ``min_rows`` rows gets NULL correlations. ``group_rows`` counts the cell.
+    ``min_rows`` rows gets NULL correlations, as does a variable with fewer than ``min_pairs`` rows where both
+    values exist. ``group_rows`` counts the cell.
     """
     by = list(by)
     y = F.col(target).cast("double")
@@ -65,7 +66,7 @@ def target_correlation(
         F.struct(
             F.lit(c).alias("variable"),
             F.col(f"n{i}").cast("bigint").alias("n"),
-            F.when(F.col("group_rows") >= min_rows, F.col(f"r{i}")).alias("correlation"),
+            F.when((F.col("group_rows") >= min_rows) & (F.col(f"n{i}") >= min_pairs), F.col(f"r{i}")).alias("correlation"),
         )
         for i, c in enumerate(cols)
     ]

@@ -8,17 +8,17 @@ as reference answers in the tests.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailcast.functions.bands import assign_band, band_label
-from tailcast.functions.exprs import floor_at
 from tailcast.operators import profile as P
 from tailcast.operators.prepare import range_filter
 from tailcast.plans.common import STORES_CTE, run_folder, stores, stores_in_range, write_reports
 from tailcast.sources import schema as S
-from tailcast.sources.tables import read_band_scheme
+from tailcast.sources.tables import Band, read_band_scheme
 
 
 def _banded(spark: SparkSession, table_dir: str, scheme: str, *cols: str) -> DataFrame:
@@ -438,8 +438,6 @@ __all__ = [
     "gate_labels",
 ]
 
-_ = (Window, floor_at)
-
 
 # ------------------------------------------------------------ correlation reports
 
@@ -468,24 +466,30 @@ def driver_profile(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def complete_profile(profile: DataFrame, scheme: Sequence[Band]) -> DataFrame:
+    """A row for every band of ``scheme`` with its share of all rows; every figure of an empty band is 0."""
+    bands = profile.sparkSession.createDataFrame([(b.label, b.ordinal) for b in scheme], "band string, band_ordinal int")
+    rows = bands.join(profile, ["band", "band_ordinal"], "left")
+    figures = [F.when(F.col("n_rows").isNull(), 0).otherwise(F.col(c)).alias(c) for c in profile.columns if c not in bands.columns]
+    share = F.coalesce(F.try_divide(100.0 * F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy())), F.lit(0.0))
+    return rows.select("band", "band_ordinal", *figures).withColumn("share_pct", share)
+
+
 def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each rank4 band's five variables most correlated with the amount (signed and absolute).
 
-    The run folder also holds the band profile (empty bands as zero counts,
+    The run folder also holds the band profile (all zeros for an empty band,
     with each band's share), the full correlation matrix per band and the
     variable-by-band matrix of top absolute correlations.
     """
     from tailcast.operators.correlate import target_correlation, top_correlate_matrix, top_correlates, wide_correlation_matrix
 
     df = _rank4_rows(spark, table_dir, *S.CORRELATION_VARIABLES).cache()
-    corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, ["band", "band_ordinal"], min_rows=11)
+    corr = target_correlation(df, S.AMOUNT, S.CORRELATION_VARIABLES, ["band", "band_ordinal"], min_pairs=11)
     top = top_correlates(corr, ["band", "band_ordinal"], 5, keep_null=True)
     scheme = read_band_scheme(spark, table_dir, "rank4")
     labels = [b.label for b in scheme]
-    bands = spark.createDataFrame([(b.label, b.ordinal) for b in scheme], "band string, band_ordinal int")
-    prof = bands.join(driver_profile(df.filter(F.col("band").isNotNull()), ["band", "band_ordinal"]),
-                      ["band", "band_ordinal"], "left").fillna(0, subset=["n_rows"])
-    prof = prof.withColumn("share_pct", F.try_divide(100.0 * F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy())))
+    prof = complete_profile(driver_profile(df.filter(F.col("band").isNotNull()), ["band", "band_ordinal"]), scheme)
     write_reports(spark, "band_correlation_report", {
         "band_profile": prof,
         "correlation_matrix": wide_correlation_matrix(
@@ -495,10 +499,10 @@ def band_correlation_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return top.select("band", "band_ordinal", "rank", "variable", "correlation", "abs_correlation")
 
 
-def _target_corr_sql(cols: list[str], group: str, min_rows: int) -> str:
+def _target_corr_sql(cols: list[str], group: str, min_rows: int, min_pairs: int = 0) -> str:
     parts = [
         f"SELECT {group}, '{c}' AS variable, "
-        f"CASE WHEN count(*) >= {min_rows} AND regr_sxx(target_amount_tableau, {c}) * regr_syy(target_amount_tableau, {c}) > 0 "
+        f"CASE WHEN count(*) >= {min_rows} AND regr_count(target_amount_tableau, {c}) >= {min_pairs} AND regr_sxx(target_amount_tableau, {c}) * regr_syy(target_amount_tableau, {c}) > 0 "
         f"THEN regr_sxy(target_amount_tableau, {c}) / sqrt(regr_sxx(target_amount_tableau, {c}) * regr_syy(target_amount_tableau, {c})) "
         f"END AS correlation FROM r GROUP BY {group}"
         for c in cols
@@ -510,7 +514,7 @@ BAND_CORRELATION_REPORT_SQL = STORES_CTE + """,
 r AS (SELECT e.label AS band, e.ordinal AS band_ordinal, s.* FROM stores s JOIN edges e
         ON e.scheme = 'rank4' AND s.target_amount_tableau >= e.lo AND s.target_amount_tableau < e.hi
       WHERE s.target_amount_tableau > 20 AND s.target_amount_tableau < 1000),
-c AS (""" + _target_corr_sql(S.CORRELATION_VARIABLES, "band, band_ordinal", 11) + """),
+c AS (""" + _target_corr_sql(S.CORRELATION_VARIABLES, "band, band_ordinal", 0, 11) + """),
 k AS (SELECT *, abs(correlation) AS abs_correlation,
              row_number() OVER (PARTITION BY band ORDER BY round(abs(correlation), 6) DESC NULLS LAST, variable) AS rank
       FROM c)

@@ -2,13 +2,15 @@
 
 The score log and the store export are read as file streams from the table
 folder, where a table is one file or a folder of part files. Progress is kept
-in one folder per job and source, so a restarted job takes new files only; a
-single file that was replaced is a new source and is read whole. Each job
+in one folder per job and source, so a restarted job takes new files only. If a
+file that it has read was replaced or removed, it reads the whole table again. Each job
 returns its final result table.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +24,39 @@ def _schema(spark: SparkSession, table_dir: str, name: str):
     return spark.read.parquet(table_path(table_dir, name)).schema
 
 
-def _status(spark: SparkSession, table_dir: str, name: str):
-    """Hadoop's status of a table's file or folder."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _files(spark: SparkSession, table_dir: str, name: str) -> tuple[str, str]:
     """Folder and name pattern of a table's files."""
-    folder = _status(spark, table_dir, name).isDirectory()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(table_dir, name))
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
     return (table_path(table_dir, name), "*.parquet") if folder else (table_dir, f"{name}.parquet")
 
 
 def _state(spark: SparkSession, job: str, table_dir: str, name: str) -> str:
-    """The folder of a job's progress; file streams never reread a path, so each version of a single file has its own."""
-    status = _status(spark, table_dir, name)
-    version = "" if status.isDirectory() else f"|{status.getModificationTime()}|{status.getLen()}"
-    return state_folder(spark, job, table_dir + version)
+    """The folder of a job's progress over the table as it stands.
+
+    File streams never reread a path nor forget what it held. So every run notes the files it finds; once a noted one is gone
+    or has changed, the job starts afresh in a new folder, and its result again equals the table.
+    """
+    folder = state_folder(spark, job, table_dir)
+    noted = os.path.join(folder, "files")
+    file = ["path", "modificationTime", "length"]
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(table_dir, name)).select(*file)
+    start = 0
+    if _exists(spark, os.path.join(noted, "_SUCCESS")):
+        before = spark.read.parquet(noted)
+        start = before.agg(F.max("start")).first()[0] or 0
+        before = before.where(F.col("start") == start)
+        if before.join(found, file, "left_anti").isEmpty():
+            found = found.join(before, file, "left_anti")
+        else:
+            start += 1
+    found.withColumn("start", F.lit(start)).write.mode("append").parquet(noted)
+    return os.path.join(folder, f"start-{start}")
 
 
 def score_log_current(spark: SparkSession, table_dir: str) -> DataFrame:

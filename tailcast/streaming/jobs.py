@@ -27,10 +27,10 @@ from tailcast.sources.tables import SchemaError, nan_to_null, require_columns
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                files_per_trigger: int = 1, keep_file: bool = False) -> DataFrame:
+                files_per_trigger: int = 256, keep_file: bool = False) -> DataFrame:
     """A stream of the Parquet files in ``folder`` matching ``glob``, NaN read as NULL.
 
-    ``keep_file`` adds each row's file as ``_file``.
+    A batch takes many files, as an upsert rewrites its table once per batch. ``keep_file`` adds each row's file as ``_file``.
     """
     raw = (
         spark.readStream.schema(schema)

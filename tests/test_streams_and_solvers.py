@@ -45,6 +45,24 @@ def test_monitor_counts_late_files_and_goes_on_after_a_stop(spark, split_log):
     assert 0 < before < gate.count()
 
 
+def test_rewritten_folder_is_read_afresh(spark, split_log):
+    source, folder, held = split_log
+
+    def current():
+        return {(r.KEY, r.model, r.score_id) for r in streams.score_log_current(spark, source).collect()}
+
+    def latest():
+        rows = spark.read.parquet(str(folder)).groupBy("KEY", "model").agg(F.max_by("score_id", F.struct("run_at", "logged_at", "score_id")))
+        return {tuple(r) for r in rows.collect()}
+
+    before = current()
+    assert before == latest()
+    (folder / "2.parquet").unlink()  # a file that was read is gone
+    shutil.copy(held / "3.parquet", folder / "1.parquet")  # and one holds other rows
+    assert current() == latest() != before
+    assert current() == latest()  # a restart adds nothing
+
+
 def test_replaced_single_file_is_read_whole(spark, tmp_path):
     log = spark.read.parquet(os.path.join(table_dir("sf0.001"), "score_log.parquet"))
     middle = log.agg(F.percentile("score_id", 0.5)).first()[0]
