@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tailcast.operators.boosting import BoostedTrees, fit_boosted_trees
+from tailcast.operators.boosting import BoostedTrees, fit_boosted_trees, split_points
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,12 @@ def test_a_saved_model_gives_the_same_predictions(rows, tmp_path):
     model.save(str(tmp_path / "model"))
     found = BoostedTrees.load(str(tmp_path / "model")).transform(model.transform(rows, "a"), "b").select("a", "b").collect()
     assert len({r.a for r in found}) > 5 and all(r.a == r.b for r in found)
+
+
+@pytest.mark.parametrize("n,off", [(3200, 0), (32_000, 40)])
+def test_bins_hold_equal_shares_of_the_rows(spark, n, off):
+    rows = spark.range(0, n, 1, 1).selectExpr("array(sqrt(id), id % 3) AS x", "1.0D AS weight")
+    (many, few), size = split_points(rows)
+    assert size == n and few.tolist() == [0.5, 1.5] and len(many) == 31
+    held = np.histogram(np.sqrt(np.arange(n)), [-1, *many, n])[0]
+    assert abs(held - n / 32).max() <= off
