@@ -3,10 +3,11 @@
 import os
 import textwrap
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tailcast.llm.language import identify_language, train_languages
-from tailcast.llm.licenses import CONFIRMED, NOTICES, _with_terms, may_be_notice, notices, scan_licenses
+from tailcast.llm.licenses import CONFIRMED, NOTICES, _with_terms, may_be_notice, notices, scan_licenses, train_licenses
 from conftest import table_dir
 
 
@@ -74,6 +75,19 @@ def test_denied_and_other_licences_are_no_notices(spark):
     assert [r.families for r in scan_licenses(table, "id", "text").orderBy("id").collect()] == [[], [], [], [], ["apache"]]
 
 
+def test_licence_classifier_learns_from_every_document(spark):
+    # made up for the test: shuffled words of notices; which keys the documents have must not matter
+    rng = np.random.default_rng(5)
+    words = [t.split() for texts in NOTICES.values() for t in texts if len(t.split()) > 9]
+    texts = [" ".join(rng.permutation(words[i % len(words)])[: len(words[i % len(words)]) * 4 // 5]) for i in range(1500)]
+    first, second = (
+        train_licenses(spark.createDataFrame([(i + shift, t) for i, t in enumerate(texts)], "id long, text string"), "id", "text")
+        for shift in (0, 10_000)
+    )
+    assert np.allclose(first.regression.coefficientMatrix.toArray(), second.regression.coefficientMatrix.toArray(), atol=1e-4)
+    assert abs(first.limit - second.limit) < 1e-4
+
+
 def test_no_paragraph_that_holds_enough_of_a_notice_is_left_out(spark):
     # every known notice without one, two or three neighbouring or distant words
     gone = F.explode(F.array(*[F.array(*[F.lit(i + d) for d in ds]) for i in range(28) for ds in ([0], [0, 1], [0, 5], [0, 1, 2], [0, 4, 9])]))
