@@ -80,3 +80,20 @@ def test_long_texts_without_spaces_and_an_empty_table(spark):
     row = align_tokenizers(df, "id", "text", *files).first()
     assert row.n_a and row.n_b and row.n_links >= max(row.n_a, row.n_b) and row.groups.count(";") == row.n_groups - 1
     assert align_tokenizers(df.limit(0), "id", "text", *files).collect() == []
+
+
+def test_tokens_of_a_slice_take_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from tailcast.llm.alignment import Alignment, tokenizer_pair
+
+    pair = tokenizer_pair(read_file(tokenizer_file(BYTE_LEVEL)), read_file(tokenizer_file(PIECES)))
+    data = np.frombuffer(" ".join(f"word{i * 7919}" for i in range(100_000)).encode(), np.uint8)
+    tracemalloc.start()
+    found = Alignment(pair, data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    tokens = int(found.tokens_a.sum() + found.tokens_b.sum())
+    assert len(found.places) == 100_000 and peak < 120 * tokens
