@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tailcast.llm import collocations
 from tailcast.llm.collocations import mine_collocations
 from tailcast.llm.contamination import find_contamination
 
@@ -57,6 +59,24 @@ def test_collocations_equal_plain_counts(spark, most):
     assert got == expected_collocations(rows, most, 30, 80) and got
 
 
+def test_common_words_are_not_sent_once_more_for_every_task(spark, monkeypatch):
+    rng = random.Random(4)
+    words = [f"frequent{i}" for i in range(60)]
+    df = spark.createDataFrame([("en", " ".join(rng.choices(words, k=20_000)))], "lang string, text string")
+    counted, sent, found = collocations._counted, [], []
+
+    def measured(routed, *rest):
+        sizes = [F.octet_length(c) for c in ("letters", "ends", "places", "counts")]
+        sent.append(routed.agg(F.sum(sum(sizes))).first()[0])
+        return counted(routed, *rest)
+
+    monkeypatch.setattr(collocations, "_counted", measured)
+    for suffixes in (1 << 20, 40):
+        monkeypatch.setattr(collocations, "ROUTE_SUFFIXES", suffixes)
+        found.append(sorted(tuple(r) for r in collocations.phrase_counts(df, "text", "lang", 5).collect()))
+    assert found[0] == found[1] and sent[1] < 1.1 * sent[0], sent
+
+
 def test_an_empty_table_has_no_collocations(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string"), "text", "lang", 10).collect() == []
 
